@@ -56,3 +56,43 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("bigint").alias(rank_col),
         *out_cols,
     )
+
+
+def positions_within(df: DataFrame, group_cols: Sequence[str], order_col: str,
+                     pos_col: str = "pos", size_col: str = "group_size") -> DataFrame:
+    """1-based position of each row within its group by ``order_col``, plus the group size.
+
+    Skew-safe: rows are range-partitioned on (group, order), so one group
+    holding a third of all rows is spread over many sorted partitions instead
+    of one task. Per (partition, group) counts, one row each, give every
+    slice its offset within the group; the window that accumulates them runs
+    over at most one row per partition a group spans. Rows with equal
+    (group, order) values may swap positions, so callers must only rely on
+    the values found at a position.
+    """
+    shared_dir(df.sparkSession)
+    g = list(group_cols)
+    sorted_rows = (
+        df.orderBy(*[F.col(c).asc_nulls_first() for c in g], F.col(order_col).asc_nulls_first())
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    keys = [f"_g{i}" for i in range(len(g))]
+    slices = sorted_rows.groupBy(F.col("_pid").alias("_spid"), *[F.col(c).alias(k) for c, k in zip(g, keys)]).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
+    by_group = Window.partitionBy(*keys).orderBy("_spid")
+    slices = slices.select(
+        "_spid", *keys, "_base",
+        F.coalesce(F.sum("_n").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_off"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("_size"),
+    )
+    # Group keys may be NULL (a group of their own), so the join is null-safe.
+    cond = [F.col("_pid") == F.col("_spid"), *[F.col(c).eqNullSafe(F.col(k)) for c, k in zip(g, keys)]]
+    return sorted_rows.join(slices, cond).select(
+        *df.columns,
+        (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("bigint").alias(pos_col),
+        F.col("_size").cast("bigint").alias(size_col),
+    )
+

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import models, reports, rollups, staging, trade_state
-from ledgerline.sources.tables import read_table
+from ledgerline.operators import activity, models, quality, reports, rollups, staging, trade_state
+from ledgerline.sources.tables import RAW_TABLES, read_table
 
 
 class Layers:
@@ -170,3 +170,107 @@ def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_event_rollup(_layers(spark, data_dir).stg_risk_events())
+
+
+# Quality
+def _quality_tables(spark: SparkSession, data_dir: str, layer: str) -> dict[str, DataFrame]:
+    lay = _layers(spark, data_dir)
+    if layer == "raw":
+        return {t: lay.raw(t) for t in RAW_TABLES}
+    if layer == "staging":
+        return {"stg_users": lay.stg_users(), "stg_instruments": lay.stg_instruments(),
+                "stg_trades": lay.stg_trades(), "stg_transactions": lay.stg_transactions(),
+                "stg_risk_events": lay.stg_risk_events()}
+    return {"int_trading_volume": lay.int_trading_volume(),
+            "int_customer_activity": lay.int_customer_activity(),
+            "mart_customer_activity": lay.mart_customer_activity(),
+            "mart_risk_signals": lay.mart_risk_signals()}
+
+
+def quality_report_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.evaluate(_quality_tables(spark, data_dir, "raw"), quality.RAW_RULES)
+
+
+def quality_report_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.evaluate(_quality_tables(spark, data_dir, "staging"), quality.STAGING_RULES)
+
+
+def quality_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.evaluate(_quality_tables(spark, data_dir, "marts"), quality.MART_RULES)
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = (quality_report_raw(spark, data_dir)
+              .unionByName(quality_report_staging(spark, data_dir))
+              .unionByName(quality_report_marts(spark, data_dir)))
+    return quality.gate(report)
+
+
+# Trading analytics on filled trades in their current state
+def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_user_activity(_layers(spark, data_dir).filled_trades())
+
+
+def net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.net_positions(_layers(spark, data_dir).filled_trades())
+
+
+def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.vwap_daily(_layers(spark, data_dir).filled_trades())
+
+
+def ohlc_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.ohlc_daily(_layers(spark, data_dir).filled_trades())
+
+
+def instrument_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.instrument_daily_returns(ohlc_daily(spark, data_dir))
+
+
+def rolling_7d_user_notional(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rolling_7d_user_notional(daily_user_activity(spark, data_dir))
+
+
+def hourly_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_volume_profile(_layers(spark, data_dir).filled_trades())
+
+
+def dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return activity.dormant_users(lay.stg_users(), lay.filled_trades())
+
+
+def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return activity.signup_cohorts(lay.stg_users(), lay.filled_trades())
+
+
+def monthly_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_cash_flows(_layers(spark, data_dir).stg_transactions())
+
+
+def concentration_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.concentration_by_user(_layers(spark, data_dir).filled_trades())
+
+
+def large_trade_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.large_trade_alerts(_layers(spark, data_dir).filled_trades())
+
+
+def risk_event_trade_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return activity.risk_event_trade_context(lay.stg_risk_events(), lay.current_trade_state())
+
+
+def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return activity.settlement_reconciliation(lay.filled_trades(), lay.stg_transactions())
+
+
+RAW_KEYS = {"raw_users": "user_id", "raw_instruments": "instrument_id", "raw_trades": "trade_id",
+            "raw_transactions": "transaction_id", "raw_risk_events": "event_id"}
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return activity.duplicate_key_report({t: lay.raw(t) for t in RAW_KEYS}, RAW_KEYS)
