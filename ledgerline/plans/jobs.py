@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import activity, models, quality, reports, rollups, staging, trade_state
+from ledgerline.session import shared_dir
+from ledgerline.sources import landing
 from ledgerline.sources.tables import RAW_TABLES, read_table
 
 
@@ -274,3 +276,41 @@ RAW_KEYS = {"raw_users": "user_id", "raw_instruments": "instrument_id", "raw_tra
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = _layers(spark, data_dir)
     return activity.duplicate_key_report({t: lay.raw(t) for t in RAW_KEYS}, RAW_KEYS)
+
+
+# Landed CSV files
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "csv_landing")
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.csv_scan(_landing(spark, data_dir))
+
+
+def load_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.load_raw(_landing(spark, data_dir), "raw_users")
+
+
+def load_raw_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.load_raw(_landing(spark, data_dir), "raw_instruments")
+
+
+def load_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.load_raw(_landing(spark, data_dir), "raw_trades")
+
+
+def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.load_raw(_landing(spark, data_dir), "raw_transactions")
+
+
+def load_raw_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.load_raw(_landing(spark, data_dir), "raw_risk_events")
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.quarantine_bad_lines(_landing(spark, data_dir))
+
+
+def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files into the raw tables of the shared warehouse; returns the per-file report."""
+    return landing.ingest(spark, _landing(spark, data_dir), shared_dir(spark, "warehouse"))
