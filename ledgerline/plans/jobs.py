@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import activity, models, quality, reports, rollups, staging, trade_state
+from ledgerline.operators import activity, insights, models, quality, reports, rollups, staging, trade_state
 from ledgerline.session import shared_dir
 from ledgerline.sources import landing
 from ledgerline.sources.tables import RAW_TABLES, read_table
@@ -314,3 +314,41 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files into the raw tables of the shared warehouse; returns the per-file report."""
     return landing.ingest(spark, _landing(spark, data_dir), shared_dir(spark, "warehouse"))
+
+
+# Insights
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "insight_replies")
+
+
+def _context(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return insights.insight_context(lay.mart_customer_activity(), lay.mart_risk_signals(),
+                                    top_instruments(spark, data_dir))
+
+
+def insight_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.insight_prompt(_context(spark, data_dir))
+
+
+def insight_generate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insights for every scope; with no model configured the fixed ``mock`` texts are used."""
+    replies = insights.generate_replies(insight_prompt(spark, data_dir))
+    return insights.parse_replies(replies)
+
+
+def insight_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.parse_replies(_replies(spark, data_dir))
+
+
+def insight_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.latest_insights(insight_parse(spark, data_dir))
+
+
+def insight_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return insights.readiness(spark, lay.mart_customer_activity(), lay.mart_risk_signals())
+
+
+def insight_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.token_usage(_replies(spark, data_dir))
