@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import activity, insights, models, quality, reports, rollups, staging, trade_state
+from ledgerline.operators import (
+    activity, insights, models, quality, reports, rollups, sequences, staging, trade_state,
+)
 from ledgerline.session import shared_dir
 from ledgerline.sources import landing
 from ledgerline.sources.tables import RAW_TABLES, read_table
@@ -352,3 +354,20 @@ def insight_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.token_usage(_replies(spark, data_dir))
+
+
+# Trade sequences
+def trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.trading_sessions(_layers(spark, data_dir).filled_trades())
+
+
+def rapid_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.rapid_trading_bursts(_layers(spark, data_dir).filled_trades())
+
+
+def wash_trade_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.wash_trade_candidates(_layers(spark, data_dir).filled_trades())
+
+
+def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.fifo_realized_pnl(_layers(spark, data_dir).filled_trades())
