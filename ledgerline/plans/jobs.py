@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
-    activity, insights, models, quality, reports, rollups, sequences, staging, trade_state,
+    activity, approx, insights, linking, models, quality, reports, rollups, sequences, staging,
+    trade_state,
 )
 from ledgerline.session import shared_dir
 from ledgerline.sources import landing
@@ -371,3 +372,24 @@ def wash_trade_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.fifo_realized_pnl(_layers(spark, data_dir).filled_trades())
+
+
+# Approximate aggregates and sampling
+def approx_distinct_traders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_traders_daily(_layers(spark, data_dir).stg_trades())
+
+
+def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_notional_quantiles(_layers(spark, data_dir).filled_trades())
+
+
+def approx_top_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_instruments(_layers(spark, data_dir).stg_trades())
+
+
+def stratified_trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_trade_sample(_layers(spark, data_dir).filled_trades())
+
+
+def linked_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linking.linked_account_clusters(_layers(spark, data_dir).stg_users())
