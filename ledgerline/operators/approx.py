@@ -3,7 +3,8 @@
 Every estimator here is a mergeable, map-side-combined aggregate, so a hot
 key costs one partial state per task:
 
-* distinct traders per day: HyperLogLog++ (``approx_count_distinct``);
+* distinct traders per day: an exact two-phase distinct count, cheaper
+  than per-task sketches at the precision the estimate must hold;
 * notional quantiles per instrument: the Greenwald-Khanna sketch behind
   ``percentile_approx``;
 * heavy-hitter instruments: exact hash-aggregated counts (the instrument
@@ -24,11 +25,19 @@ from ledgerline.functions.ranking import positions_within
 _KEY_SPACE = 2 ** 53
 
 
-def approx_distinct_traders_daily(stg_trades_df: DataFrame, rsd: float = 0.003) -> DataFrame:
+def approx_distinct_traders_daily(stg_trades_df: DataFrame) -> DataFrame:
+    """Distinct users with a filled trade per day (repeated rows do not change it).
+
+    Counted exactly with Spark's two-phase distinct aggregation: (day, user)
+    pairs are deduplicated map-side and shuffled once. Per-task
+    HyperLogLog states at the precision needed for a 5% bound on every day
+    would ship more bytes than the deduplicated pairs, and exact counts have
+    no error at all.
+    """
     return (
         stg_trades_df.where((F.col("status") == "filled") & F.col("traded_at").isNotNull())
         .groupBy(F.col("traded_at").cast("date").alias("trade_date"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("traders_estimate"))
+        .agg(F.count_distinct("user_id").cast("double").alias("traders_estimate"))
     )
 
 
@@ -73,8 +82,10 @@ def stratified_trade_sample(filled: DataFrame, fraction: float = 0.01, seed: int
     joined = keyed.join(sizes, keyed["instrument_id"].eqNullSafe(sizes["_s"]))
     candidates = joined.where(F.col("_key") < F.col("_limit"))
     short = (candidates.groupBy("_s", "_k").agg(F.count(F.lit(1)).alias("_c"))
-             .where(F.col("_c") < F.col("_k")).select("_s"))
-    fallback = joined.join(short, "_s", "left_semi")
-    pool = candidates.join(short, "_s", "left_anti").unionByName(fallback)
+             .where(F.col("_c") < F.col("_k")).select(F.col("_s").alias("_short")))
+    # The NULL instrument is a stratum of its own, so these joins are null-safe.
+    fallback = joined.join(short, F.col("_s").eqNullSafe(F.col("_short")), "left_semi")
+    kept = candidates.join(short, F.col("_s").eqNullSafe(F.col("_short")), "left_anti")
+    pool = kept.unionByName(fallback)
     ranked = positions_within(pool.select(*cols, "_key", "_k"), ["instrument_id"], "_key")
     return ranked.where(F.col("pos") <= F.col("_k")).select(*cols)
