@@ -17,3 +17,17 @@ def epoch_micros(col: str) -> Column:
 def bucket_of(micros: Column, width_seconds: int) -> Column:
     """Index of the fixed-width time bucket holding ``micros``."""
     return F.floor(micros / F.lit(width_seconds * MICROS_PER_SECOND)).cast("bigint")
+
+
+def as_instant(col: str) -> Column:
+    """A zone-less timestamp as a ``timestamp`` instant with the same wall clock in UTC.
+
+    Watermarks need ``timestamp`` columns; going through epoch microseconds
+    keeps the event time independent of the session time zone.
+    """
+    return F.timestamp_micros(epoch_micros(col))
+
+
+def ntz_from_micros(micros: Column) -> Column:
+    """The zone-less timestamp ``micros`` microseconds after 1970-01-01 00:00:00."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
