@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
-    activity, approx, insights, linking, models, quality, reports, rollups, sequences, staging,
+    activity, approx, insights, learning, linking, models, quality, reports, rollups, sequences, staging,
     trade_state,
 )
 from ledgerline.session import shared_dir
@@ -393,3 +393,31 @@ def stratified_trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.linked_account_clusters(_layers(spark, data_dir).stg_users())
+
+
+# Learned views
+def _user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return learning.user_features(lay.stg_trades(), lay.stg_transactions())
+
+
+def behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.behavior_clusters(_user_features(spark, data_dir))
+
+
+def high_severity_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.high_severity_user_model(_user_features(spark, data_dir),
+                                             _layers(spark, data_dir).stg_risk_events())
+
+
+def event_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.event_type_classifier(_layers(spark, data_dir).stg_risk_events())
+
+
+def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return learning.trade_anomaly_scores(lay.filled_trades(), lay.stg_instruments())
+
+
+def notional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.notional_forecast(_layers(spark, data_dir).int_trading_volume())
