@@ -49,8 +49,8 @@ def user_features(stg_trades_df: DataFrame, stg_transactions_df: DataFrame) -> D
         F.sum(F.col("fee").cast("double")).alias("fees"),
         F.sum(F.when(t == "deposit", F.col("amount").cast("double"))).alias("deposits"),
         F.count_if(t == "withdrawal").alias("withdrawals")))
-    feats = trades.join(cash, "user_id", "left").fillna(0, ["fees", "deposits", "withdrawals", "notional_spread"])
-    return feats.select(
+    feats = trades.join(cash, "user_id", "left")
+    out = feats.select(
         "user_id",
         _log1p("trades").alias("f_trades"), _log1p("notional").alias("f_notional"),
         _log1p("max_notional").alias("f_max_notional"),
@@ -61,6 +61,8 @@ def user_features(stg_trades_df: DataFrame, stg_transactions_df: DataFrame) -> D
         _log1p("fees").alias("f_fees"), _log1p("deposits").alias("f_deposits"),
         _log1p("withdrawals").alias("f_withdrawals"),
     )
+    # A user whose trades all lack a price or time has no value for some features: use 0.
+    return out.fillna(0.0, [c for c in out.columns if c.startswith("f_")])
 
 
 def _feature_cols(df: DataFrame) -> list[str]:
