@@ -77,23 +77,22 @@ def int_trading_volume(stg_trades_df: DataFrame, stg_instruments_df: DataFrame)
 def int_customer_activity(stg_trades_df: DataFrame, stg_users_df: DataFrame,
                           cash_rollup: DataFrame) -> DataFrame:
     """Per-user trading totals, timeline, fees and deposits (users with a filled trade)."""
-    per_user = (
-        filled(stg_trades_df)
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.count_distinct("trade_id").alias("td"),
-            F.count_if(F.col("trade_type") == "buy").alias("b"),
-            F.count_if(F.col("trade_type") == "sell").alias("s"),
-            F.count_distinct("instrument_id").alias("di"),
-            F.sum("notional_value").alias("tn"),
-            F.sum(_side("buy", F.col("notional_value"))).alias("bv"),
-            F.sum(_side("sell", F.col("notional_value"))).alias("sv"),
-            F.count("notional_value").alias("nc"),
-            F.min("traded_at").alias("ft"),
-            F.max("traded_at").alias("lt"),
-        )
+    trades = filled(stg_trades_df).where(F.col("user_id").isNotNull())
+    # The two distinct counts are separate aggregations joined on user_id: one plan with both
+    # would expand every trade row three times before its shuffle.
+    sums = trades.groupBy("user_id").agg(
+        F.count_if(F.col("trade_type") == "buy").alias("b"),
+        F.count_if(F.col("trade_type") == "sell").alias("s"),
+        F.sum("notional_value").alias("tn"),
+        F.sum(_side("buy", F.col("notional_value"))).alias("bv"),
+        F.sum(_side("sell", F.col("notional_value"))).alias("sv"),
+        F.count("notional_value").alias("nc"),
+        F.min("traded_at").alias("ft"),
+        F.max("traded_at").alias("lt"),
     )
+    distinct_trades = trades.groupBy("user_id").agg(F.count_distinct("trade_id").alias("td"))
+    distinct_instruments = trades.groupBy("user_id").agg(F.count_distinct("instrument_id").alias("di"))
+    per_user = sums.join(distinct_trades, "user_id").join(distinct_instruments, "user_id")
     activity = (
         per_user.join(stg_users_df.select(*USER_KEYS), "user_id")
         .groupBy(*USER_KEYS)
