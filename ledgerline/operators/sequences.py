@@ -101,7 +101,7 @@ def wash_trade_candidates(filled: DataFrame, max_seconds: int = 300) -> DataFram
         F.floor(apart / 1000).cast("bigint").alias("millis_apart"))
 
 
-def fifo_realized_pnl(filled: DataFrame) -> DataFrame:
+def fifo_realized_pnl(filled: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Realized profit per user and instrument, matching sells against the oldest open buys.
 
     FIFO matching needs no per-lot state: with cumulative bought ``B`` and
@@ -110,37 +110,56 @@ def fifo_realized_pnl(filled: DataFrame) -> DataFrame:
     open lots are ignored). Each sell consumes ``C - C_prev`` at its price,
     and the consumed buys are exactly the first ``C_final`` units of the
     buy sequence, whose cost is summed lot by lot. All arithmetic is exact.
+
+    The running sums and minimum are computed per (user, instrument, time
+    bucket) and stitched together by a scan over one summary row per
+    bucket, so a pair holding a large share of all trades still spreads
+    over many tasks.
     """
+    key = ["user_id", "instrument_id"]
     q, p = F.col("quantity"), F.col("price")
     t = (filled.where(F.col("user_id").isNotNull() & F.col("instrument_id").isNotNull()
                       & p.isNotNull() & F.col("traded_at").isNotNull() & (q > 0)
                       & F.col("trade_type").isin("buy", "sell"))
-         .select("user_id", "instrument_id", "trade_id", "traded_at", "trade_type", "quantity", "price"))
+         .select(*key, "trade_id", "traded_at", "trade_type", "quantity", "price"))
     is_buy = F.col("trade_type") == "buy"
-    t = t.withColumn("bq", F.when(is_buy, q).otherwise(F.lit(0)).cast("decimal(18,8)"))
-    t = t.withColumn("sq", F.when(is_buy, F.lit(0)).otherwise(q).cast("decimal(18,8)"))
-    key = Window.partitionBy("user_id", "instrument_id").orderBy("traded_at", "trade_id")
-    upto = key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = t.withColumn("B", F.sum("bq").over(upto)).withColumn("S", F.sum("sq").over(upto))
-    t = t.withColumn("M", F.least(F.lit(0), F.min(F.col("B") - F.col("S")).over(upto)))
-    t = t.withColumn("C", (F.col("S") + F.col("M")).cast("decimal(28,8)"))
-    t = t.withColumn("C_prev", F.coalesce(F.lag("C").over(key), F.lit(0)).cast("decimal(28,8)"))
-    t = t.withColumn("C_final", F.max("C").over(Window.partitionBy("user_id", "instrument_id")))
+    t = (t.withColumn("bq", F.when(is_buy, q).otherwise(F.lit(0)).cast("decimal(18,8)"))
+         .withColumn("sq", F.when(is_buy, F.lit(0)).otherwise(q).cast("decimal(18,8)"))
+         .withColumn("bk", bucket_of(epoch_micros("traded_at"), bucket_seconds)))
+    local = Window.partitionBy(*key, "bk").orderBy("traded_at", "trade_id")
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t = (t.withColumn("lb", F.sum("bq").over(upto)).withColumn("ls", F.sum("sq").over(upto))
+         .withColumn("lm", F.min(F.col("lb") - F.col("ls")).over(upto)))
+    # One summary row per bucket: its totals and the lowest (bought - sold) inside it.
+    buckets = t.groupBy(*key, "bk").agg(F.sum("bq").alias("tb"), F.sum("sq").alias("ts"),
+                                        F.min(F.col("lb") - F.col("ls")).alias("tm"))
+    before = Window.partitionBy(*key).orderBy("bk").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        *key, "bk", "tm",
+        F.coalesce(F.sum("tb").over(before), F.lit(0)).cast("decimal(28,8)").alias("B0"),
+        F.coalesce(F.sum("ts").over(before), F.lit(0)).cast("decimal(28,8)").alias("S0"))
+    # Lowest (bought - sold) reached in any earlier bucket, in whole-sequence terms.
+    buckets = buckets.withColumn("M0", F.min(F.col("tm") + F.col("B0") - F.col("S0")).over(before)).drop("tm")
+    t = t.join(buckets, [*key, "bk"])
+    d0 = F.col("B0") - F.col("S0")
+    running_min = F.least(F.coalesce(F.col("M0"), F.col("lm") + d0), F.col("lm") + d0)
+    t = t.withColumn("C", (F.col("S0") + F.col("ls") + F.least(F.lit(0), running_min)).cast("decimal(28,8)"))
+    first_c = F.col("S0") + F.least(F.lit(0), F.coalesce(F.col("M0"), F.lit(0)))
+    t = t.withColumn("C_prev", F.coalesce(F.lag("C").over(local), first_c).cast("decimal(28,8)"))
+    finals = t.groupBy(*key).agg(F.max("C").alias("C_final"))
+    t = t.join(finals, key).withColumn("B", F.col("B0") + F.col("lb"))
     consumed = (F.col("C") - F.col("C_prev")).cast("decimal(18,8)")
-    lot_start = (F.col("B") - F.col("bq"))
+    lot_start = F.col("B") - F.col("bq")
     used = F.greatest(F.lit(0), F.least(F.col("B"), F.col("C_final")) - lot_start).cast("decimal(18,8)")
-    sell_value = F.when(~is_buy, consumed * p)
-    buy_used_cost = F.when(is_buy, used * p)
-    buy_cost = F.when(is_buy, F.col("bq") * p)
-    agg = t.groupBy("user_id", "instrument_id").agg(
-        F.coalesce(F.sum(sell_value), F.lit(0)).alias("_rev"),
-        F.coalesce(F.sum(buy_used_cost), F.lit(0)).alias("_used"),
-        F.coalesce(F.sum(buy_cost), F.lit(0)).alias("_cost"),
+    agg = t.groupBy(*key).agg(
+        F.coalesce(F.sum(F.when(~is_buy, consumed * p)), F.lit(0)).alias("_rev"),
+        F.coalesce(F.sum(F.when(is_buy, used * p)), F.lit(0)).alias("_used"),
+        F.coalesce(F.sum(F.when(is_buy, F.col("bq") * p)), F.lit(0)).alias("_cost"),
         F.max("C_final").alias("_matched"),
         F.sum("bq").alias("_bought"),
     )
     return agg.select(
-        "user_id", "instrument_id",
+        *key,
         (F.col("_rev").cast("decimal(37,16)") - F.col("_used").cast("decimal(37,16)")).cast("decimal(38,16)")
         .alias("realized_pnl"),
         F.col("_matched").cast("decimal(28,8)").alias("matched_quantity"),

@@ -57,6 +57,11 @@ def test_fifo_matches_lot_by_lot_simulation_on_random_trades(spark):
     trades = [dict(trade_id=r[0], user_id=r[1], instrument_id=r[2], side=r[3], quantity=r[4], price=r[5],
                    traded_at=r[6]) for r in rows]
     assert got == fifo_brute_force(trades)
+    # Minute buckets: the per-bucket scans must stitch into the same result.
+    small = {(r["user_id"], r["instrument_id"]): (r["realized_pnl"], r["matched_quantity"], r["open_quantity"],
+                                                  r["open_cost"])
+             for r in sequences.fifo_realized_pnl(_filled(spark, rows), bucket_seconds=60).collect()}
+    assert small == got
 
 
 def test_fifo_ignores_sells_beyond_open_lots(spark):
