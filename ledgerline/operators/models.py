@@ -271,3 +271,52 @@ FROM a LEFT JOIN cash c ON a.user_id = c.user_id
 
 
 INT_TRADING_VOLUME_SQL, INT_CUSTOMER_ACTIVITY_SQL = _reference_sql()
+
+
+def join_trade_instrument(stg_trades_df: DataFrame, stg_instruments_df: DataFrame) -> DataFrame:
+    """Filled trades with the attributes of every instrument row of their id (unknown ids drop)."""
+    return filled(stg_trades_df).join(stg_instruments_df, "instrument_id").select(
+        "trade_id", "user_id", "instrument_id", "symbol", "instrument_name", "instrument_type", "currency",
+        "trade_type", "quantity", "price", "notional_value", "traded_at")
+
+
+def join_trade_user(stg_trades_df: DataFrame, stg_users_df: DataFrame) -> DataFrame:
+    """Filled trades with the attributes of every user row of their id (unknown users drop)."""
+    return filled(stg_trades_df).join(stg_users_df.drop("created_at"), "user_id").select(
+        "trade_id", "user_id", "name", "email", "country", "account_type", "risk_profile", "instrument_id",
+        "trade_type", "notional_value", "traded_at")
+
+
+def join_risk_user(stg_risk_events_df: DataFrame, stg_users_df: DataFrame) -> DataFrame:
+    """Risk events with the attributes of every user row of their id (unknown users drop)."""
+    return stg_risk_events_df.join(stg_users_df.select(*RISK_USER_KEYS), "user_id").select(
+        "event_id", "user_id", "name", "country", "account_type", "risk_profile", "event_type", "severity",
+        "event_occurred_at")
+
+
+def _join_sql() -> dict[str, str]:
+    from ledgerline.functions.sqltext import STAGING_CTES, with_ctes
+
+    stg = with_ctes(STAGING_CTES)
+    return {
+        "filled": stg + " SELECT * EXCLUDE (notional_units) FROM stg_trades WHERE status = 'filled'",
+        "trade_instrument": stg + """
+SELECT t.trade_id, t.user_id, t.instrument_id, i.symbol, i.instrument_name, i.instrument_type, i.currency,
+       t.trade_type, t.quantity, t.price, t.notional_value, t.traded_at
+FROM stg_trades t JOIN stg_instruments i ON t.instrument_id = i.instrument_id WHERE t.status = 'filled'""",
+        "trade_user": stg + """
+SELECT t.trade_id, t.user_id, u.name, u.email, u.country, u.account_type, u.risk_profile, t.instrument_id,
+       t.trade_type, t.notional_value, t.traded_at
+FROM stg_trades t JOIN stg_users u ON t.user_id = u.user_id WHERE t.status = 'filled'""",
+        "risk_user": stg + """
+SELECT e.event_id, e.user_id, u.name, u.country, u.account_type, u.risk_profile, e.event_type, e.severity,
+       e.event_occurred_at
+FROM stg_risk_events e JOIN stg_users u ON e.user_id = u.user_id""",
+    }
+
+
+_JOIN_SQL = _join_sql()
+FILLED_TRADES_SQL = _JOIN_SQL["filled"]
+JOIN_TRADE_INSTRUMENT_SQL = _JOIN_SQL["trade_instrument"]
+JOIN_TRADE_USER_SQL = _JOIN_SQL["trade_user"]
+JOIN_RISK_USER_SQL = _JOIN_SQL["risk_user"]

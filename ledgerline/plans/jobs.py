@@ -16,7 +16,7 @@ from ledgerline.operators import (
     trade_state,
 )
 from ledgerline.session import shared_dir
-from ledgerline.sources import landing
+from ledgerline.sources import landing, tables
 from ledgerline.sources.tables import RAW_TABLES, read_table
 
 
@@ -421,3 +421,31 @@ def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notional_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.notional_forecast(_layers(spark, data_dir).int_trading_volume())
+
+
+# Single operators as jobs
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.table_scan(spark, data_dir)
+
+
+def empty_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.empty_to_null(_landing(spark, data_dir))
+
+
+def filled_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.filled(_layers(spark, data_dir).stg_trades())
+
+
+def join_trade_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return models.join_trade_instrument(lay.stg_trades(), lay.stg_instruments())
+
+
+def join_trade_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return models.join_trade_user(lay.stg_trades(), lay.stg_users())
+
+
+def join_risk_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return models.join_risk_user(lay.stg_risk_events(), lay.stg_users())

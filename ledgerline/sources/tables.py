@@ -7,6 +7,7 @@ with repeats and NULLs. Readers bind an explicit schema so nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -86,3 +87,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], RAW_SCHEMAS[name])
+
+
+STORED_TABLES = (*RAW_TABLES, "csv_landing", "insight_replies")
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every stored table of a data folder (a full scan of each, by name)."""
+    parts = [read_table(spark, data_dir, t).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(t).alias("table_name"), "rows") for t in STORED_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Reference SQL (DuckDB) for the row counts.
+TABLE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in STORED_TABLES)

@@ -49,6 +49,14 @@ def test_scan_matches_python_csv_reader_on_landed_lines(spark, odd_dir):
                 v = fields[i] if i < len(fields) else None
                 want[(name, no, col)] = v if v != "" else None
     assert scanned == want
+    counts = {}
+    for (name, _, col), v in want.items():
+        c = counts.setdefault((name.split("/")[0], col), [0, 0])
+        c[0] += 1
+        c[1] += v is None
+    got = {(r["entity"], r["column_name"]): [r["fields"], r["null_fields"]]
+           for r in jobs.empty_to_null(spark, odd_dir).collect()}
+    assert got == counts
 
 
 def test_file_fails_whole_on_bad_number_timestamp_length_or_unknown_column(spark):

@@ -7,6 +7,7 @@ import pytest
 from ledgerline.operators import activity, insights, models, quality, reports, rollups, sequences, staging
 from ledgerline.operators import trade_state
 from ledgerline.plans import jobs
+from ledgerline.sources import tables
 from ledgerline.streaming import trade_streams
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 
@@ -68,6 +69,11 @@ CASES = {
     "stream_settlement_matching": (trade_streams.stream_settlement_matching,
                                    trade_streams.STREAM_SETTLEMENT_MATCHING_SQL),
     "stream_dedup_trades": (trade_streams.stream_dedup_trades, trade_streams.STREAM_DEDUP_TRADES_SQL),
+    "table_scan": (jobs.table_scan, tables.TABLE_SCAN_SQL),
+    "filled_trades": (jobs.filled_trades, models.FILLED_TRADES_SQL),
+    "join_trade_instrument": (jobs.join_trade_instrument, models.JOIN_TRADE_INSTRUMENT_SQL),
+    "join_trade_user": (jobs.join_trade_user, models.JOIN_TRADE_USER_SQL),
+    "join_risk_user": (jobs.join_risk_user, models.JOIN_RISK_USER_SQL),
 }
 
 
