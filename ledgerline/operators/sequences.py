@@ -22,7 +22,14 @@ from ledgerline.functions.timeline import MICROS_PER_SECOND, bucket_of, epoch_mi
 
 
 def trading_sessions(filled: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
-    """Sessions of each user's filled trades split by gaps of more than ``gap_minutes``."""
+    """Sessions of each user's filled trades split by gaps of more than ``gap_minutes``.
+
+    Within a (user, hour) bucket a trade starts a session when it follows its
+    predecessor by more than the gap. One summary row per bucket (first and
+    last trade, last internal start) is scanned per user to decide whether a
+    bucket's first trade starts a session and which earlier start carries
+    into the bucket; it is joined back once.
+    """
     gap = gap_minutes * 60 * MICROS_PER_SECOND
     t = (filled.where(F.col("user_id").isNotNull() & F.col("traded_at").isNotNull())
          .select("user_id", "traded_at", "notional_value", "instrument_id",
@@ -30,25 +37,27 @@ def trading_sessions(filled: DataFrame, gap_minutes: int = 30, bucket_seconds: i
     t = t.withColumn("b", bucket_of(F.col("us"), bucket_seconds))
     in_bucket = Window.partitionBy("user_id", "b").orderBy("us")
     t = t.withColumn("prev_us", F.lag("us").over(in_bucket))
+    internal_start = F.col("prev_us").isNotNull() & ((F.col("us") - F.col("prev_us")) > gap)
 
-    summary = t.groupBy("user_id", "b").agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"))
+    summary = t.groupBy("user_id", "b").agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+        F.max(F.when(internal_start, F.col("us"))).alias("last_internal_start"))
     by_user = Window.partitionBy("user_id").orderBy("b")
-    summary = summary.select("user_id", "b", F.lag("last_us").over(by_user).alias("prev_bucket_last"))
+    summary = summary.withColumn("prev_bucket_last", F.lag("last_us").over(by_user))
+    first_starts = F.col("prev_bucket_last").isNull() | ((F.col("first_us") - F.col("prev_bucket_last")) > gap)
+    summary = summary.withColumn(
+        "bucket_last_start", F.coalesce("last_internal_start", F.when(first_starts, F.col("first_us"))))
+    summary = summary.select(
+        "user_id", "b", "prev_bucket_last",
+        F.last("bucket_last_start", ignorenulls=True).over(
+            by_user.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"))
 
     t = t.join(summary, ["user_id", "b"])
     prev = F.coalesce("prev_us", "prev_bucket_last")
     t = t.withColumn("is_start", prev.isNull() | ((F.col("us") - prev) > gap))
-    t = t.withColumn("start_in_bucket",
-                     F.max(F.when(F.col("is_start"), F.col("us"))).over(
-                         in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Latest session start of earlier buckets, for trades continuing a session begun before.
-    starts = t.groupBy("user_id", "b").agg(F.max(F.when(F.col("is_start"), F.col("us"))).alias("last_start"))
-    starts = starts.select(
-        "user_id", "b",
-        F.last("last_start", ignorenulls=True).over(
-            by_user.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"))
-    t = t.join(starts, ["user_id", "b"])
-    t = t.withColumn("session_us", F.coalesce("start_in_bucket", "carried_start"))
+    start_in_bucket = F.max(F.when(F.col("is_start"), F.col("us"))).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    t = t.withColumn("session_us", F.coalesce(start_in_bucket, F.col("carried_start")))
     return t.groupBy("user_id", "session_us").agg(
         F.min("traded_at").alias("session_start"),
         F.max("traded_at").alias("session_end"),
@@ -128,26 +137,37 @@ def fifo_realized_pnl(filled: DataFrame, bucket_seconds: int = 86400) -> DataFra
          .withColumn("bk", bucket_of(epoch_micros("traded_at"), bucket_seconds)))
     local = Window.partitionBy(*key, "bk").orderBy("traded_at", "trade_id")
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = local.rowsBetween(Window.unboundedPreceding, -1)
     t = (t.withColumn("lb", F.sum("bq").over(upto)).withColumn("ls", F.sum("sq").over(upto))
-         .withColumn("lm", F.min(F.col("lb") - F.col("ls")).over(upto)))
+         .withColumn("lm", F.min(F.col("lb") - F.col("ls")).over(upto))
+         .withColumn("lm_prev", F.min(F.col("lb") - F.col("ls")).over(earlier)))
     # One summary row per bucket: its totals and the lowest (bought - sold) inside it.
     buckets = t.groupBy(*key, "bk").agg(F.sum("bq").alias("tb"), F.sum("sq").alias("ts"),
                                         F.min(F.col("lb") - F.col("ls")).alias("tm"))
     before = Window.partitionBy(*key).orderBy("bk").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
-        *key, "bk", "tm",
+        *key, "bk", "tm", "ts",
         F.coalesce(F.sum("tb").over(before), F.lit(0)).cast("decimal(28,8)").alias("B0"),
         F.coalesce(F.sum("ts").over(before), F.lit(0)).cast("decimal(28,8)").alias("S0"))
     # Lowest (bought - sold) reached in any earlier bucket, in whole-sequence terms.
-    buckets = buckets.withColumn("M0", F.min(F.col("tm") + F.col("B0") - F.col("S0")).over(before)).drop("tm")
+    low = F.col("tm") + F.col("B0") - F.col("S0")
+    buckets = buckets.withColumn("M0", F.min(low).over(before)).withColumn("_low", low)
+    # Consumed quantity after the last trade: all sells plus the lowest point, if below zero.
+    finals = buckets.groupBy(*key).agg(
+        (F.sum("ts").cast("decimal(28,8)") + F.least(F.lit(0), F.min("_low")).cast("decimal(28,8)"))
+        .cast("decimal(28,8)").alias("C_final"))
+    buckets = buckets.join(finals, key).select(*key, "bk", "B0", "S0", "M0", "C_final")
     t = t.join(buckets, [*key, "bk"])
     d0 = F.col("B0") - F.col("S0")
-    running_min = F.least(F.coalesce(F.col("M0"), F.col("lm") + d0), F.col("lm") + d0)
-    t = t.withColumn("C", (F.col("S0") + F.col("ls") + F.least(F.lit(0), running_min)).cast("decimal(28,8)"))
-    first_c = F.col("S0") + F.least(F.lit(0), F.coalesce(F.col("M0"), F.lit(0)))
-    t = t.withColumn("C_prev", F.coalesce(F.lag("C").over(local), first_c).cast("decimal(28,8)"))
-    finals = t.groupBy(*key).agg(F.max("C").alias("C_final"))
-    t = t.join(finals, key).withColumn("B", F.col("B0") + F.col("lb"))
+
+    def consumed_after(local_min):
+        best = F.least(F.coalesce(F.col("M0"), local_min + d0), local_min + d0)
+        return F.least(F.lit(0), F.coalesce(best, F.col("M0"), F.lit(0)))
+
+    t = t.withColumn("C", (F.col("S0") + F.col("ls") + consumed_after(F.col("lm"))).cast("decimal(28,8)"))
+    t = t.withColumn("C_prev", (F.col("S0") + F.col("ls") - F.col("sq") + consumed_after(F.col("lm_prev")))
+                     .cast("decimal(28,8)"))
+    t = t.withColumn("B", F.col("B0") + F.col("lb"))
     consumed = (F.col("C") - F.col("C_prev")).cast("decimal(18,8)")
     lot_start = F.col("B") - F.col("bq")
     used = F.greatest(F.lit(0), F.least(F.col("B"), F.col("C_final")) - lot_start).cast("decimal(18,8)")
