@@ -124,12 +124,9 @@ def _row_checks(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
             bad = F.when(c.isNotNull() & ~c.isin(*r.values), c)
             aggs.append(F.count_distinct(bad).alias(f"r{i}"))
     wide = df.agg(*aggs)
-    stack = ", ".join(f"{i}, r{i}" for i in range(len(rules)))
-    long = wide.selectExpr(f"stack({len(rules)}, {stack}) AS (idx, failures)")
-    meta = df.sparkSession.createDataFrame(
-        [(i, table, r.column, r.check) for i, r in enumerate(rules)],
-        "idx int, table_name string, column_name string, check_name string")
-    return long.join(F.broadcast(meta), "idx").select("table_name", "column_name", "check_name", "failures")
+    labels = ", ".join(f"'{table}', '{r.column}', '{r.check}', r{i}" for i, r in enumerate(rules))
+    return wide.selectExpr(
+        f"stack({len(rules)}, {labels}) AS (table_name, column_name, check_name, failures)")
 
 
 def _unique_check(df: DataFrame, r: Rule) -> DataFrame:
