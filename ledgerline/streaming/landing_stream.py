@@ -56,17 +56,28 @@ class LandingIngest:
         if not staged:
             return
         lines = spark.read.schema(LANDING_SCHEMA).parquet(*[version_path(self.pending, v) for v in staged])
+        committed = self._committed(spark)
         done = self.outcomes(spark).select("file_name")
-        new_lines = lines.join(done, "file_name", "left_anti").dropDuplicates(["file_name", "line_no"])
-        if new_lines.limit(1).count() == 0:
-            return
-        commit = (self._committed(spark)[-1] + 1) if self._committed(spark) else 1
-        target = version_path(self.commits, commit)
-        checked = {t: landing.checked_records(new_lines, t) for t in landing.ENTITY_TABLES.values()}
-        for table, c in checked.items():
-            rows = landing.load_raw(new_lines, table, c).drop("file_name", "line_no")
-            rows.write.mode("overwrite").parquet(f"{target}/rows/{table}")
-        landing.file_outcomes(new_lines, checked).write.mode("overwrite").parquet(f"{target}/outcomes")
+        new_lines = lines.join(done, "file_name", "left_anti").dropDuplicates(["file_name", "line_no"]).persist()
+        try:
+            if new_lines.limit(1).count() == 0:
+                return
+            target = version_path(self.commits, (committed[-1] + 1) if committed else 1)
+            records = landing.landed_records(new_lines).persist()
+            checked = {t: landing.checked_records(new_lines, t, records).persist()
+                       for t in landing.ENTITY_TABLES.values()}
+            outcomes = landing.file_outcomes(new_lines, checked).persist()
+            loaded = outcomes.where(F.col("status") == "loaded").select("file_name")
+            for table, c in checked.items():
+                cols = [f.name for f in RAW_SCHEMAS[table].fields]
+                c.join(loaded, "file_name", "left_semi").select(*cols).write.mode("overwrite").parquet(
+                    f"{target}/rows/{table}")
+            # The outcome rows are written last: their completed write commits the whole batch.
+            outcomes.write.mode("overwrite").parquet(f"{target}/outcomes")
+            for df in (outcomes, *checked.values(), records):
+                df.unpersist()
+        finally:
+            new_lines.unpersist()
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
