@@ -40,10 +40,13 @@ def user_features(stg_trades_df: DataFrame, stg_transactions_df: DataFrame) -> D
         F.max(n).alias("max_notional"),
         F.stddev_pop(F.log1p(F.abs(n))).alias("notional_spread"),
         F.avg(F.when(F.col("trade_type") == "buy", 1.0).otherwise(0.0)).alias("buy_share"),
-        F.count_distinct("instrument_id").alias("instruments"),
-        F.count_distinct(F.col("traded_at").cast("date")).alias("active_days"),
         F.avg(F.hour("traded_at").between(0, 5).cast("double")).alias("night_share"),
     )
+    # Each distinct count is its own aggregation, so no row is expanded before a shuffle.
+    trades = (trades
+              .join(f.groupBy("user_id").agg(F.count_distinct("instrument_id").alias("instruments")), "user_id")
+              .join(f.groupBy("user_id").agg(F.count_distinct(F.col("traded_at").cast("date"))
+                                              .alias("active_days")), "user_id"))
     t = F.col("transaction_type")
     cash = (stg_transactions_df.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.sum(F.col("fee").cast("double")).alias("fees"),
