@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import insights, models, quality, reports, rollups, staging
 from ledgerline.sources import landing
 from ledgerline.sources.catalog import (
-    ensure_namespace, publish_view, read_version, table_or_none, version_path, write_next_version,
+    ensure_namespace, new_attempt, publish_view, read_version, table_or_none, version_path, write_next_version,
 )
 from ledgerline.sources.tables import RAW_TABLES
 
@@ -107,7 +107,7 @@ def refresh(spark: SparkSession, landed: DataFrame, warehouse: str, execution_da
         log.append(("publish", "blocked", None, "previous marts stay visible"))
         log.append(("insights", "blocked", None, "quality gate failed"))
         if enforce_gate:
-            spark.createDataFrame(log, LOG_SCHEMA).write.mode("overwrite").parquet(f"{root}/runs/{execution_date}")
+            spark.createDataFrame(log, LOG_SCHEMA).write.parquet(new_attempt(f"{root}/runs/{execution_date}"))
             quality.require_pass(gate)
         return spark.createDataFrame(log, LOG_SCHEMA)
 

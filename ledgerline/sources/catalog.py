@@ -13,6 +13,7 @@ their layer as a prefix (``stg_``, ``int_``).
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,3 +99,31 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def table_or_none(spark: SparkSession, qualified: str) -> DataFrame | None:
     """The named table or view, or None when it does not exist."""
     return spark.table(qualified) if spark.catalog.tableExists(qualified) else None
+
+
+def new_attempt(version_dir: str) -> str:
+    """A fresh folder for one attempt at writing a version; a retry never touches earlier attempts."""
+    return f"{version_dir.rstrip('/')}/attempt={uuid.uuid4().hex}"
+
+
+def complete_attempt(spark: SparkSession, version_dir: str, marker: str = "_SUCCESS") -> str | None:
+    """Some attempt folder of ``version_dir`` whose ``marker`` exists (attempts of one version are equal)."""
+    fs, root = _fs(spark, version_dir)
+    if not fs.exists(root):
+        return None
+    jvm = spark.sparkContext._jvm
+    for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
+        name = status.getPath().getName()
+        if name.startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+            return f"{version_dir.rstrip('/')}/{name}"
+    return None
+
+
+def attempted_versions(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> dict[int, str]:
+    """Version number -> a complete attempt folder, for every version that has one."""
+    out = {}
+    for v in list_versions(spark, table_dir, complete_only=False):
+        path = complete_attempt(spark, version_path(table_dir, v), marker)
+        if path is not None:
+            out[v] = path
+    return out

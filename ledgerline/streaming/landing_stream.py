@@ -1,8 +1,8 @@
 """Continuous ingestion of landed CSV lines into the raw tables.
 
 Lines arrive as a stream. Each micro-batch appends its lines to a pending
-store (one folder per batch id, rewritten identically if the batch is
-replayed). When a run has drained all available input, the files whose
+store (one folder per batch id; a replayed batch writes a fresh attempt
+with the same lines). When a run has drained all available input, the files whose
 lines have arrived and that have no recorded outcome yet are converted with
 the batch loading rules and committed together: their typed rows per raw
 table first, then their outcome rows, whose completed write is the commit
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import unique_dir
 from ledgerline.sources import landing
-from ledgerline.sources.catalog import list_versions, path_exists, version_path
+from ledgerline.sources.catalog import attempted_versions, new_attempt, path_exists, version_path
 from ledgerline.sources.tables import LANDING_SCHEMA, RAW_SCHEMAS
 from ledgerline.streaming.runner import run_until_drained, table_stream
 
@@ -35,34 +35,33 @@ class LandingIngest:
         self.checkpoint = f"{self.work_dir}/checkpoint"
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(self.pending, batch_id))
+        batch.write.parquet(new_attempt(version_path(self.pending, batch_id)))
 
-    def _committed(self, spark: SparkSession) -> list[int]:
-        return [v for v in list_versions(spark, self.commits, complete_only=False)
-                if path_exists(spark, f"{version_path(self.commits, v)}/outcomes/_SUCCESS")]
+    def _committed(self, spark: SparkSession) -> dict[int, str]:
+        return attempted_versions(spark, self.commits, "outcomes/_SUCCESS")
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
-        paths = [f"{version_path(self.commits, v)}/outcomes" for v in self._committed(spark)]
+        paths = [f"{p}/outcomes" for _, p in sorted(self._committed(spark).items())]
         return spark.read.parquet(*paths) if paths else spark.createDataFrame([], OUTCOME_SCHEMA)
 
     def raw_table(self, spark: SparkSession, table: str) -> DataFrame:
-        paths = [f"{version_path(self.commits, v)}/rows/{table}" for v in self._committed(spark)]
+        paths = [f"{p}/rows/{table}" for _, p in sorted(self._committed(spark).items())]
         paths = [p for p in paths if path_exists(spark, p)]
         return spark.read.parquet(*paths) if paths else spark.createDataFrame([], RAW_SCHEMAS[table])
 
     def finalize(self, spark: SparkSession) -> None:
         """Convert and commit every fully arrived file that has no outcome yet."""
-        staged = list_versions(spark, self.pending)
+        staged = attempted_versions(spark, self.pending)
         if not staged:
             return
-        lines = spark.read.schema(LANDING_SCHEMA).parquet(*[version_path(self.pending, v) for v in staged])
+        lines = spark.read.schema(LANDING_SCHEMA).parquet(*[p for _, p in sorted(staged.items())])
         committed = self._committed(spark)
         done = self.outcomes(spark).select("file_name")
         new_lines = lines.join(done, "file_name", "left_anti").dropDuplicates(["file_name", "line_no"]).persist()
         try:
             if new_lines.limit(1).count() == 0:
                 return
-            target = version_path(self.commits, (committed[-1] + 1) if committed else 1)
+            target = new_attempt(version_path(self.commits, (max(committed) + 1) if committed else 1))
             records = landing.landed_records(new_lines).persist()
             checked = {t: landing.checked_records(new_lines, t, records).persist()
                        for t in landing.ENTITY_TABLES.values()}
@@ -70,10 +69,9 @@ class LandingIngest:
             loaded = outcomes.where(F.col("status") == "loaded").select("file_name")
             for table, c in checked.items():
                 cols = [f.name for f in RAW_SCHEMAS[table].fields]
-                c.join(loaded, "file_name", "left_semi").select(*cols).write.mode("overwrite").parquet(
-                    f"{target}/rows/{table}")
+                c.join(loaded, "file_name", "left_semi").select(*cols).write.parquet(f"{target}/rows/{table}")
             # The outcome rows are written last: their completed write commits the whole batch.
-            outcomes.write.mode("overwrite").parquet(f"{target}/outcomes")
+            outcomes.write.parquet(f"{target}/outcomes")
             for df in (outcomes, *checked.values(), records):
                 df.unpersist()
         finally:

@@ -7,8 +7,9 @@
   micro-batch's output visible exactly once.
 * Upsert sinks keep a keyed table current for aggregations in ``update``
   mode: every micro-batch writes a complete new version, named by its batch
-  id, that replaces the batch's keys. Re-running a batch after a failure
-  rewrites the same version from the same base, so replays are idempotent.
+  id, that replaces the batch's keys. A batch re-run after a failure writes
+  a fresh attempt of the same version from the same base, so replays are
+  idempotent and never remove earlier output.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.sources.catalog import list_versions, path_exists, version_path
+from ledgerline.sources.catalog import attempted_versions, new_attempt, path_exists, version_path
 from ledgerline.sources.tables import LANDING_SCHEMA, RAW_SCHEMAS
 
 STREAM_SCHEMAS = {**RAW_SCHEMAS, "csv_landing": LANDING_SCHEMA}
@@ -83,8 +84,8 @@ class UpsertTable:
         self.finish = finish
 
     def _base(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        older = [v for v in list_versions(spark, self.table_dir) if v < batch_id + 1]
-        return spark.read.parquet(version_path(self.table_dir, older[-1])) if older else None
+        older = {v: p for v, p in attempted_versions(spark, self.table_dir).items() if v <= batch_id}
+        return spark.read.parquet(older[max(older)]) if older else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -96,13 +97,13 @@ class UpsertTable:
             merged = base.join(batch.select(*self.keys), cond, "left_anti").unionByName(batch)
         else:
             merged = batch
-        merged.write.mode("overwrite").parquet(version_path(self.table_dir, batch_id + 1))
+        merged.write.parquet(new_attempt(version_path(self.table_dir, batch_id + 1)))
 
     def result(self, spark: SparkSession, stream_schema) -> DataFrame:
         """The current table; before the first batch, an empty table of the output shape."""
-        versions = list_versions(spark, self.table_dir)
+        versions = attempted_versions(spark, self.table_dir)
         if versions:
-            return spark.read.parquet(version_path(self.table_dir, versions[-1]))
+            return spark.read.parquet(versions[max(versions)])
         empty = spark.createDataFrame([], stream_schema)
         return self.finish(empty) if self.finish is not None else empty
 
