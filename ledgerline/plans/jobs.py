@@ -9,13 +9,16 @@ work grows with them and Catalyst optimises the whole chain as one plan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
     activity, approx, insights, learning, linking, models, quality, reports, rollups, sequences, staging,
     trade_state,
 )
-from ledgerline.session import shared_dir
+from ledgerline.session import shared_dir, unique_dir
+from ledgerline.sources.catalog import publish_table, publish_view
 from ledgerline.sources import landing, tables
 from ledgerline.sources.tables import RAW_TABLES, read_table
 
@@ -81,29 +84,41 @@ def _layers(spark: SparkSession, data_dir: str) -> Layers:
     return Layers(spark, data_dir)
 
 
+def _warehouse(spark: SparkSession) -> str:
+    """The shared warehouse folder for published tables, under the session's checkpoint folder."""
+    return shared_dir(spark, "warehouse")
+
+
+def _insights_dir(spark: SparkSession, data_dir: str) -> str:
+    """The insights table kept for one data folder."""
+    return shared_dir(spark, "insights", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 # Staging
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).stg_users()
+    return publish_view(_layers(spark, data_dir).stg_users(), "stg_users")
 
 
 def stg_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).stg_instruments()
+    return publish_view(_layers(spark, data_dir).stg_instruments(), "stg_instruments")
 
 
 def stg_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).stg_trades()
+    return publish_view(_layers(spark, data_dir).stg_trades(), "stg_trades")
 
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).stg_transactions()
+    return publish_view(_layers(spark, data_dir).stg_transactions(), "stg_transactions")
 
 
 def stg_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).stg_risk_events()
+    return publish_view(_layers(spark, data_dir).stg_risk_events(), "stg_risk_events")
 
 
 def current_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).current_trade_state()
+    """Every cleaned trade row applied as an upsert into a fresh trade-state table, read back."""
+    stg = _layers(spark, data_dir).stg_trades()
+    return trade_state.merge_trade_state(spark, unique_dir(spark, "trade_state"), stg)
 
 
 # Rollups
@@ -121,19 +136,23 @@ def user_trade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Models and marts
 def int_trading_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).int_trading_volume()
+    return publish_view(_layers(spark, data_dir).int_trading_volume(), "int_trading_volume")
 
 
 def int_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).int_customer_activity()
+    return publish_view(_layers(spark, data_dir).int_customer_activity(), "int_customer_activity")
 
 
 def mart_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).mart_customer_activity()
+    """The mart, written as a new version of ``marts.mart_customer_activity`` and read back from it."""
+    mart = _layers(spark, data_dir).mart_customer_activity()
+    return publish_table(spark, mart, _warehouse(spark), "marts", "mart_customer_activity")
 
 
 def mart_risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).mart_risk_signals()
+    """The mart, written as a new version of ``marts.mart_risk_signals`` and read back from it."""
+    mart = _layers(spark, data_dir).mart_risk_signals()
+    return publish_table(spark, mart, _warehouse(spark), "marts", "mart_risk_signals")
 
 
 # Reports
@@ -146,27 +165,27 @@ def top_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(mart_customer_activity(spark, data_dir))
+    return reports.top_customers(_layers(spark, data_dir).mart_customer_activity())
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_report(mart_customer_activity(spark, data_dir))
+    return reports.customer_report(_layers(spark, data_dir).mart_customer_activity())
 
 
 def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_ranking(mart_risk_signals(spark, data_dir))
+    return reports.risk_ranking(_layers(spark, data_dir).mart_risk_signals())
 
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_report(mart_risk_signals(spark, data_dir))
+    return reports.risk_report(_layers(spark, data_dir).mart_risk_signals())
 
 
 def customer_rank_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_rank_by_country(mart_customer_activity(spark, data_dir))
+    return reports.customer_rank_by_country(_layers(spark, data_dir).mart_customer_activity())
 
 
 def country_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_segment_summary(mart_customer_activity(spark, data_dir))
+    return reports.country_segment_summary(_layers(spark, data_dir).mart_customer_activity())
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,10 +224,15 @@ def quality_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full 68-rule report is written as ``quality.report``; the gate row is computed from it.
+
+    The gate row is returned, not raised: :func:`ledgerline.plans.refresh.refresh` raises
+    :class:`~ledgerline.operators.quality.QualityGateError` and blocks insights when it fails.
+    """
     report = (quality_report_raw(spark, data_dir)
               .unionByName(quality_report_staging(spark, data_dir))
               .unionByName(quality_report_marts(spark, data_dir)))
-    return quality.gate(report)
+    return quality.gate(publish_table(spark, report, _warehouse(spark), "quality", "report"))
 
 
 # Trading analytics on filled trades in their current state
@@ -286,32 +310,44 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_landing")
 
 
+def _load_and_publish(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Typed rows of a raw table's landed files, with their file and line.
+
+    The rows (without file and line) also replace the contents of ``raw.<table>``.
+    """
+    rows = landing.load_raw(_landing(spark, data_dir), table)
+    publish_table(spark, rows.drop("file_name", "line_no"), _warehouse(spark), "raw", table)
+    return rows
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.csv_scan(_landing(spark, data_dir))
 
 
 def load_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.load_raw(_landing(spark, data_dir), "raw_users")
+    return _load_and_publish(spark, data_dir, "raw_users")
 
 
 def load_raw_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.load_raw(_landing(spark, data_dir), "raw_instruments")
+    return _load_and_publish(spark, data_dir, "raw_instruments")
 
 
 def load_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.load_raw(_landing(spark, data_dir), "raw_trades")
+    return _load_and_publish(spark, data_dir, "raw_trades")
 
 
 def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.load_raw(_landing(spark, data_dir), "raw_transactions")
+    return _load_and_publish(spark, data_dir, "raw_transactions")
 
 
 def load_raw_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.load_raw(_landing(spark, data_dir), "raw_risk_events")
+    return _load_and_publish(spark, data_dir, "raw_risk_events")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.quarantine_bad_lines(_landing(spark, data_dir))
+    """Failing landed lines, kept as a new version of the ``raw.quarantine`` table and read back."""
+    return publish_table(spark, landing.quarantine_bad_lines(_landing(spark, data_dir)), _warehouse(spark),
+                         "raw", "quarantine")
 
 
 def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +381,9 @@ def insight_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.latest_insights(insight_parse(spark, data_dir))
+    """Parsed replies appended to the data folder's insights table; the newest usable one per scope."""
+    kept = insights.keep_insights(spark, insight_parse(spark, data_dir), _insights_dir(spark, data_dir))
+    return insights.latest_insights(kept)
 
 
 def insight_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
