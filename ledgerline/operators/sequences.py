@@ -32,10 +32,11 @@ def trading_sessions(filled: DataFrame, gap_minutes: int = 30, bucket_seconds: i
     """
     gap = gap_minutes * 60 * MICROS_PER_SECOND
     t = (filled.where(F.col("user_id").isNotNull() & F.col("traded_at").isNotNull())
-         .select("user_id", "traded_at", "notional_value", "instrument_id",
+         .select("trade_id", "user_id", "traded_at", "notional_value", "instrument_id",
                  epoch_micros("traded_at").alias("us")))
     t = t.withColumn("b", bucket_of(F.col("us"), bucket_seconds))
-    in_bucket = Window.partitionBy("user_id", "b").orderBy("us")
+    # trade_id makes the order total, so both window passes see trades at one instant in the same order.
+    in_bucket = Window.partitionBy("user_id", "b").orderBy("us", "trade_id")
     t = t.withColumn("prev_us", F.lag("us").over(in_bucket))
     internal_start = F.col("prev_us").isNotNull() & ((F.col("us") - F.col("prev_us")) > gap)
 

@@ -118,3 +118,11 @@ def test_wash_pairs_within_five_minutes_either_order(spark):
     got = sorted((r["buy_trade_id"], r["sell_trade_id"], r["millis_apart"])
                  for r in sequences.wash_trade_candidates(_filled(spark, rows)).collect())
     assert got == [("B1", "S1", 300000), ("B1", "S2", 120000)]
+
+
+def test_trades_at_one_instant_share_their_session(spark):
+    rows = [trade("T1", "U1", at="2026-01-01 10:00:00"), trade("T3", "U1", at="2026-01-01 11:00:00"),
+            trade("T2", "U1", at="2026-01-01 11:00:00"), trade("T4", "U1", at="2026-01-02 11:00:00")]
+    got = sorted((str(r["session_start"]), r["trades"])
+                 for r in sequences.trading_sessions(_filled(spark, rows), bucket_seconds=60).collect())
+    assert got == [("2026-01-01 10:00:00", 1), ("2026-01-01 11:00:00", 2), ("2026-01-02 11:00:00", 1)]
