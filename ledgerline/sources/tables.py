@@ -85,10 +85,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], RAW_SCHEMAS[name])
-
-
 STORED_TABLES = (*RAW_TABLES, "csv_landing", "insight_replies")
 
 
