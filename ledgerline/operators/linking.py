@@ -4,7 +4,8 @@ The link graph is kept bipartite (user ids on one side, shared keys on the
 other), so a key shared by many ids costs one edge per id instead of all
 pairs. Components are found by iterative minimum-label propagation: each
 key takes the smallest label of its users, each user the smallest label of
-its keys, until no label changes. Every step is a map-side-combined
+its keys and then its label's own label (pointer jumping, which halves long
+chains each round), until no label changes. Every step is a map-side-combined
 ``groupBy(...).min``; labels are checkpointed to the shared checkpoint
 folder each round, which keeps the plan short and survives lost executors.
 The final label of a component is its smallest user id.
@@ -42,9 +43,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         key_label = edges.join(labels, "user_id").groupBy("key").agg(F.min("label").alias("kl"))
         proposed = edges.join(key_label, "key").groupBy("user_id").agg(F.min("kl").alias("nl"))
-        updated = (labels.join(proposed, "user_id", "left")
-                   .select("user_id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"))
+        spread = labels.join(proposed, "user_id", "left").select(
+            "user_id", "label", F.least("label", F.coalesce("nl", "label")).alias("next"))
+        # Pointer jumping: a user also takes its new label's own new label, halving chains each round.
+        parents = spread.select(F.col("user_id").alias("parent"), F.col("next").alias("parent_next"))
+        updated = (spread.join(parents, spread["next"] == parents["parent"], "left")
+                   .select("user_id", F.least("next", F.coalesce("parent_next", "next")).alias("next"), "label")
+                   .select("user_id", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("changed"))
                    .checkpoint(eager=True))
         if updated.where("changed").limit(1).count() == 0:
             return updated.select("user_id", "label")

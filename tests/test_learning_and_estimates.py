@@ -137,3 +137,18 @@ def test_linked_clusters_match_union_find(spark, odd_dir):
     want = {m: (min(c), len(c)) for c in comps.values() if len(c) >= 2 for m in c}
     got = {r["user_id"]: (r["cluster_id"], r["cluster_size"]) for r in jobs.linked_account_clusters(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_long_link_chain_forms_one_cluster(spark):
+    from ledgerline.operators import linking, staging
+    from tests.rows import raw, user
+    # A chain of 40 made-up accounts: neighbours share an email or a name in one country, alternately.
+    rows = []
+    for i in range(40):
+        email = f"chain{i // 2}@example.test" if i % 2 == 0 else f"chain{(i - 1) // 2}@example.test"
+        name = f"Link {(i + 1) // 2}"
+        rows.append(user(f"U{39 - i:03d}", name=name, email=email, country="NL"))
+    rows.append(user("U999", name="Solo", email="solo@example.test", country="NL"))
+    got = {r["user_id"]: (r["cluster_id"], r["cluster_size"])
+           for r in linking.linked_account_clusters(staging.stg_users(raw(spark, "raw_users", rows))).collect()}
+    assert got == {f"U{i:03d}": ("U000", 40) for i in range(40)}
