@@ -132,15 +132,17 @@ def _mock_replies(prompts: DataFrame, model: str, texts: dict[str, str], executi
 
 def generate_replies(prompts: DataFrame, client_factory: Callable[[], InsightClient] | None = None,
                      execution_date: str | None = None, settings: ModelSettings = ModelSettings(),
-                     client_available: bool = True) -> DataFrame:
+                     client_available: bool = True, concurrency: int = 4) -> DataFrame:
     """Model replies for every prompt row.
 
     Without a client factory the replies are the fixed ``mock`` texts, and
     with ``client_available=False`` (the client library cannot be loaded) the
     fixed ``error`` texts; both are plain column literals with no Python
-    worker. With a factory, each partition builds one client and calls it
-    once per prompt; call errors propagate and fail the task. The number of
-    concurrent calls is bounded by the number of partitions of ``prompts``.
+    worker. With a factory, the prompts are spread over ``concurrency``
+    partitions by scope; each partition builds one client and calls it once
+    per prompt, so at most ``concurrency`` calls run at a time. Call errors
+    propagate and fail the task; store the replies before parsing them, so a
+    later action does not call the model again.
     """
     if not client_available:
         return _mock_replies(prompts, "error", ERROR_TEXTS, execution_date)
@@ -162,7 +164,8 @@ def generate_replies(prompts: DataFrame, client_factory: Callable[[], InsightCli
             frame["completion_tokens"] = frame["completion_tokens"].astype("Int32")
             yield frame
 
-    return prompts.select("scope", "prompt").mapInPandas(call, REPLY_SCHEMA)
+    spread = prompts.select("scope", "prompt").repartition(concurrency, "scope")
+    return spread.mapInPandas(call, REPLY_SCHEMA)
 
 
 # ---------------------------------------------------------------- parsing
