@@ -487,3 +487,8 @@ def join_trade_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_risk_user(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = _layers(spark, data_dir)
     return models.join_risk_user(lay.stg_risk_events(), lay.stg_users())
+
+
+def insight_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per scope (ALL and each country): top customers, top risk rows, top instruments."""
+    return _context(spark, data_dir)
