@@ -88,3 +88,14 @@ def test_context_lists_are_bounded_per_scope(spark, odd_dir):
     sizes = [(len(r["top_customers"]), len(r["risk_ranking"]), len(r["top_instruments"])) for r in ctx.collect()]
     assert all(c <= 10 and k <= 20 and i <= 5 for c, k, i in sizes)
     assert "ALL" in {r["scope"] for r in ctx.collect()}
+
+
+def test_prompt_keeps_null_fields_and_sends_decimals_as_text(spark, odd_dir):
+    prompts = jobs.insight_prompt(spark, odd_dir).where("scope = 'ALL'").first()
+    data = json.loads(prompts["context_json"])
+    assert prompts["prompt"].endswith(prompts["context_json"])
+    first = data["top_customers"][0]
+    assert first["rank"] == 1 and isinstance(first["total_notional"], (str, type(None)))
+    assert set(first) >= {"user_id", "name", "country", "customer_segment", "trading_days_span"}
+    assert all(set(r) == set(data["risk_ranking"][0]) for r in data["risk_ranking"])
+    assert [r["rank"] for r in data["top_instruments"]] == list(range(1, len(data["top_instruments"]) + 1))
