@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from ledgerline.session import shared_dir
 
 
+def _row_hash(df: DataFrame):
+    """A deterministic per-row hash used as the last sort key.
+
+    Range partitioning keeps equal sort keys together; with this tie-break a
+    value repeated by a third of all rows still splits across partitions.
+    """
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based int ``rank``.
 
@@ -37,7 +46,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     """
     shared_dir(df.sparkSession)
     sorted_rows = (
-        df.orderBy(*order)
+        df.orderBy(*order, _row_hash(df))
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -73,7 +82,7 @@ def positions_within(df: DataFrame, group_cols: Sequence[str], order_col: str,
     shared_dir(df.sparkSession)
     g = list(group_cols)
     sorted_rows = (
-        df.orderBy(*[F.col(c).asc_nulls_first() for c in g], F.col(order_col).asc_nulls_first())
+        df.orderBy(*[F.col(c).asc_nulls_first() for c in g], F.col(order_col).asc_nulls_first(), _row_hash(df))
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
