@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import (
     activity, approx, insights, learning, linking, models, quality, reports, rollups, sequences, staging,
@@ -287,8 +288,17 @@ def large_trade_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_event_trade_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk events with their trade's current state.
+
+    A trade's state depends only on its own rows, so trades are first cut to
+    the ids that events reference (a semi-join that adaptive execution can
+    broadcast) before the per-trade aggregation.
+    """
     lay = _layers(spark, data_dir)
-    return activity.risk_event_trade_context(lay.stg_risk_events(), lay.current_trade_state())
+    events = lay.stg_risk_events()
+    referenced = events.where(F.col("trade_id").isNotNull()).select("trade_id").distinct()
+    state = trade_state.current_trade_state(lay.stg_trades().join(referenced, "trade_id", "left_semi"))
+    return activity.risk_event_trade_context(events, state)
 
 
 def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
