@@ -3,7 +3,7 @@
 Money and quantities stay in ``DecimalType`` end to end. Spark caps decimal
 precision at 38 digits and trims the scale of products and quotients that would
 exceed it, so every helper here fixes operand types first to keep the scale the
-contract needs.
+output needs.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 "Filled trades" here are :func:`~ledgerline.operators.trade_state.filled_trades`
 rows: each trade id once, in its latest reported state. All measures stay
-exact decimals until a contract asks for a double.
+exact decimals until an output column is a double.
 """
 
 from __future__ import annotations

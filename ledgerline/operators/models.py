@@ -6,7 +6,7 @@ Plan shape, chosen for skewed fact tables:
   (per day and instrument, per user). Partial aggregation absorbs hot keys
   map-side, and the join then sees one row per key, so a user or instrument
   holding a large share of trades never becomes one oversized join task.
-* The dimension side keeps its repeated rows. The model contract says a
+* The dimension side keeps its repeated rows. By the model's definition a
   repeated dimension row multiplies the facts it matches, so the per-key
   aggregates are joined to every dimension row and summed again per output
   group: additive measures add up once per matching row, while distinct
