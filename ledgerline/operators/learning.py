@@ -128,10 +128,10 @@ def event_type_classifier(stg_risk_events_df: DataFrame, holdout_digits: tuple[s
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep").fit(train)
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="description", outputCol="_words", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 14),
         IDF(inputCol="_tf", outputCol="features"),
         indexer,
-        LogisticRegression(featuresCol="features", labelCol="_y", regParam=0.001, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="_y", regParam=0.001, maxIter=40),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
     ])
     model = pipe.fit(train)
