@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -60,12 +61,22 @@ def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame
     return spark.read.parquet(version_path(table_dir, version))
 
 
-def write_next_version(spark: SparkSession, table_dir: str, df: DataFrame) -> int:
-    """Write ``df`` as a new version folder; returns its number once complete."""
-    existing = list_versions(spark, table_dir, complete_only=False)
-    version = (existing[-1] + 1) if existing else 1
-    df.write.mode("errorifexists").parquet(version_path(table_dir, version))
-    return version
+def write_next_version(spark: SparkSession, table_dir: str, df: DataFrame, attempts: int = 5) -> int:
+    """Write ``df`` as a new version folder; returns its number once complete.
+
+    A concurrent writer that took the same number first makes this write
+    fail before any data moves; the next free number is then tried.
+    """
+    for _ in range(attempts):
+        existing = list_versions(spark, table_dir, complete_only=False)
+        version = (existing[-1] + 1) if existing else 1
+        try:
+            df.write.mode("errorifexists").parquet(version_path(table_dir, version))
+            return version
+        except AnalysisException as err:
+            if "PATH_ALREADY_EXISTS" not in str(err):
+                raise
+    raise RuntimeError(f"no free version under {table_dir} after {attempts} attempts")
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
