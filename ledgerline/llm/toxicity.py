@@ -114,22 +114,24 @@ def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmark
     table = subsequence_table([words[i] for i in chosen])
     values, vectors = np.linalg.eigh((table.T @ table).astype(np.float64))
     kept = values > max(values.max(initial=0.0) * 1e-5, 1e-9)
-    whiten = vectors[:, kept] / np.sqrt(values[kept])
-    features = np.hstack([kernel(words, table) @ whiten, np.ones((len(words), 1))])
-    rows = np.vstack([features, features])
-    sign = np.repeat([1.0, -1.0], len(words))
-    weight = cost * np.concatenate([toxic, clean])
-    rows, sign, weight = rows[weight > 0], sign[weight > 0], weight[weight > 0]
-    solution, ridge = np.zeros(rows.shape[1]), np.eye(rows.shape[1])
+    whiten = (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
+    features = np.ones((len(words), whiten.shape[1] + 1), dtype=np.float32)
+    blocks = [slice(at, at + 2000) for at in range(0, len(words), 2000)]
+    for block in blocks:
+        features[block, :-1] = kernel(words[block], table) @ whiten
+    solution, ridge = np.zeros(features.shape[1]), np.eye(features.shape[1])
     ridge[-1, -1] = 1e-6
     for _ in range(30):
-        active = sign * (rows @ solution) < 1
-        part = rows[active] * weight[active, None]
-        following = np.linalg.solve(ridge + part.T @ rows[active], part.T @ sign[active])
-        if np.allclose(following, solution, atol=1e-7):
+        margins = features @ solution.astype(np.float32)
+        gains, losses = cost * toxic * (margins < 1), cost * clean * (margins > -1)
+        curve = ridge.copy()
+        for block in blocks:
+            curve += features[block].T @ (features[block] * (gains + losses)[block, None].astype(np.float32))
+        following = np.linalg.solve(curve, features.T @ (gains - losses).astype(np.float32))
+        if np.allclose(following, solution, atol=1e-6):
             break
         solution = following
-    return np.append(table @ (whiten @ solution[:-1]), solution[-1]).astype(np.float32)
+    return np.append(table @ (whiten @ solution[:-1].astype(np.float32)), solution[-1]).astype(np.float32)
 
 
 def word_margins(words: list[str], machine: np.ndarray) -> np.ndarray:
@@ -196,7 +198,7 @@ def _sentence_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit(documents: DataFrame, labels: DataFrame, *, most_documents: int = 20_000, most_words: int = 30_000,
-        landmarks: int = 1000, cost: float = 10.0) -> ToxicityModel:
+        landmarks: int = 700, cost: float = 10.0) -> ToxicityModel:
     """Train on documents (doc_id, text) with labels (doc_id, toxic 0 or 1); other rows and columns are ignored.
 
     At most about `most_documents` labelled documents are read, chosen by id hash, and the `most_words` words
