@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import near_duplicates, packing, personal_data, repeated_spans, toxicity
+from ledgerline.llm import (
+    language_id, near_duplicates, packing, partition_search, personal_data, pieces, repeated_spans, toxicity,
+    tree_search, vectors,
+)
 from ledgerline.llm.text import id_remainder
 from ledgerline.sources.tables import read_table
 
@@ -53,3 +56,38 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer, end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the known languages is held out to measure it."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = id_remainder(F.col("doc_id"), 4) == 2
+    model = language_id.fit(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+
+
+def exact_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, components as whole 256ths."""
+    whole = _embeddings(spark, data_dir).where(vectors.usable(F.col("vector"))).withColumn(
+        "vector", F.transform("vector", lambda x: F.floor(x * 256).cast("double")))
+    found = tree_search.largest_products(whole, whole.where("vec_id % 50 = 0"), count=5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of all embeddings for every twentieth one, found over learned partitions."""
+    table = _embeddings(spark, data_dir)
+    return partition_search.nearest_vectors(table, table.where("vec_id % 20 = 0"), count=20)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", pieces.encoded(F.col("text"), model).alias("ids"))
+    same = pieces.decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return documents.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
