@@ -144,6 +144,8 @@ def word_margins(words: list[str], machine: np.ndarray) -> np.ndarray:
 
 def text_evidence(texts: pd.Series, machine: np.ndarray) -> np.ndarray:
     """Per text: the margins of its suspicious words, summed and per hundred words, both as logarithms."""
+    if len(texts) > 1000:
+        return np.concatenate([text_evidence(texts.iloc[at:at + 1000], machine) for at in range(0, len(texts), 1000)])
     words = [words_of(text) for text in texts]
     sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     out = np.zeros((len(words), 3))
