@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    language_id, near_duplicates, packing, partition_search, personal_data, pieces, repeated_spans, toxicity,
-    tree_search, vectors,
+    interpolated_lm, language_id, near_duplicates, packing, partition_search, personal_data, pieces,
+    repeated_spans, toxicity, tree_search, vectors,
 )
 from ledgerline.llm.text import id_remainder
 from ledgerline.sources.tables import read_table
@@ -91,3 +91,12 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", pieces.encoded(F.col("text"), model).alias("ids"))
     same = pieces.decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))
     return documents.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of nine tenths of them; the rest is held out to measure it."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    model = interpolated_lm.fit(documents.where(~held_out))
+    return interpolated_lm.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
