@@ -5,9 +5,10 @@ minimum as the number of leading zeros plus a few mantissa bits. Bands of regist
 the registers then estimate their similarity, corrected for registers that agree by chance, and only likely
 pairs are confirmed on the texts themselves.
 
-A group of thousands of similar texts never yields all its pairs. In each round a document is compared with one
-partner it isn't yet grouped with, so each confirmed link joins two groups, and what is left shrinks quickly.
-The rounds end when no likely pair between two groups is left untested, so no link is lost.
+A group of thousands of similar texts never yields all its pairs. First every document is compared with a few
+drawn members of its band buckets, which joins most of a group at a linear cost. Then only documents outside a
+bucket's largest group are left open: blocks of them are compared with blocks of the bucket in one task each,
+which reports no more links than it takes to join groups. So no link between two groups is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
@@ -28,7 +29,8 @@ BANDS = 24
 BAND_ROWS = 5
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
-ROUNDS_WITH_HUBS = 2
+TURNS = 2
+BLOCK = 1500
 FACTORS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
 SHIFTS = mixed(np.arange(REGISTERS + 1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)[:, None]
 
@@ -94,13 +96,62 @@ def _hubs(members: DataFrame, turn: int) -> DataFrame:
             .where("low < high").select("bucket", F.col("hub.node").alias("other"), F.col("hub.label").alias("other_label")))
 
 
-def _outsiders(members: DataFrame) -> DataFrame:
-    """The members of each band bucket that don't belong to its largest group: every open pair has one of them."""
-    largest = (members.groupBy("bucket", "label").count().groupBy("bucket")
-               .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("groups"))
-               .where("groups > 1"))
-    return (members.join(largest, "bucket").where("label != main")
-            .select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label")))
+def _open_comparisons(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents outside their bucket's largest group, and whole buckets, dealt into blocks that meet in one task.
+
+    Buckets of more than BLOCK documents are split; smaller ones share a task with others.
+    """
+    counts = (members.groupBy("bucket", "label").count().groupBy("bucket")
+              .agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("groups"), F.sum("count").alias("size"), F.max("count").alias("most"))
+              .where("groups > 1"))
+    rows = kept(members.join(counts, "bucket"), "open")
+    tasks = rows.count() // BLOCK + 1
+    alone = F.col("size") > BLOCK
+    outer, inner = (F.ceil(F.when(alone, size).otherwise(1) / BLOCK).cast("int") for size in (F.col("size") - F.col("most"), F.col("size")))
+    task = F.when(alone, F.col("bucket")).otherwise(F.pmod(F.xxhash64("bucket"), F.lit(tasks)))
+    drawn = F.xxhash64("node", "bucket")
+
+    def dealt(side: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:
+        return (side.select("node", "label", task.alias("task"), F.pmod(drawn, own_parts).cast("int").alias(own), F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other))
+                .select("task", "outer", "inner", "node", "label").distinct())
+
+    return dealt(rows.where("label != main"), "outer", outer, "inner", inner), dealt(rows, "inner", inner, "outer", outer)
+
+
+def _joining_links(percent: int):
+    """Links between documents of two blocks, as few as join the same groups as all of their links would."""
+    def compare(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        sets = [np.frombuffer(one, dtype=np.uint64) for one in right["shingles"]]
+        sizes = np.array([len(one) for one in sets])
+        every = np.concatenate(sets)
+        order = np.argsort(every, kind="stable")
+        every, owner = every[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        labels, links, above = right["label"].to_numpy(), [], {}
+
+        def top(label: int) -> int:
+            while above.get(label, label) != label:
+                label = above[label]
+            return label
+
+        for label, one in zip(left["label"], left["shingles"]):
+            own = np.frombuffer(one, dtype=np.uint64)
+            low, high = np.searchsorted(every, own), np.searchsorted(every, own, side="right")
+            spread = np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())
+            shared = np.bincount(owner[spread], minlength=len(sets))
+            for other in np.unique(labels[100 * shared >= percent * (len(own) + sizes - shared)]).tolist():
+                if top(label) != top(other):
+                    above[top(label)] = top(other)
+                    links.append((label, other))
+        return pd.DataFrame(links, columns=["a", "b"])
+    return compare
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, label) after joining those whose labels are linked."""
+    lower = connected(links).select(F.col("node").alias("label"), F.col("label").alias("lower"))
+    return kept(groups.join(lower, "label", "left").select("node", F.coalesce("lower", "label").alias("label")), "groups")
 
 
 def near_duplicate_groups(documents: DataFrame, *, percent: int = 85) -> DataFrame:
@@ -113,7 +164,8 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 85) -> DataFra
     """
     least = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-    signed = kept(texts.mapInPandas(_signed, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, words_key binary, n_shingles long, registers binary")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    signed = kept(texts.mapInPandas(_signed, f"doc_id {id_type}, words_key binary, n_shingles long, registers binary")
                   .groupBy("doc_id").agg(F.min(F.struct("words_key", "n_shingles", "registers")).alias("one"))
                   .select("doc_id", "one.*"), "signatures")
     nodes = (signed.where("words_key IS NOT NULL").groupBy("words_key")
@@ -128,40 +180,24 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 85) -> DataFra
     named = nodes.join(shared.select("node").distinct(), "node")
     named = kept(named, "candidates")
     sets = kept(texts.join(named.select("node", "words_key"), F.col("doc_id") == F.col("node"))
-                .select("node", "words_key", "text").mapInPandas(_sets, f"node {named.schema['node'].dataType.simpleString()}, shingles binary")
+                .select("node", "words_key", "text").mapInPandas(_sets, f"node {id_type}, shingles binary")
                 .dropDuplicates(["node"]), "sets")
     groups = named.select("node", F.col("node").alias("label"))
-    tested, turn = None, 0
-    while True:
-        with_hubs = turn < ROUNDS_WITH_HUBS
+    by_side = [named.select(F.col("node").alias(side), F.col("registers").alias(f"{side}_registers"), F.col("n_shingles").alias(f"{side}_size")) for side in "ab"]
+    set_of = [sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab"]
+    for turn in range(TURNS):
         members = shared.join(groups, "node")
-        partners = _hubs(members, turn) if with_hubs else _outsiders(members)
-        pairs = (members.join(partners, "bucket").where("label != other_label")
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        sides = [named.select(F.col("node").alias(side), F.col("registers").alias(f"{side}_registers"), F.col("n_shingles").alias(f"{side}_size")) for side in "ab"]
-        estimated = (pairs.join(sides[0], "a").join(sides[1], "b")
-                     .select("a", "b", _estimate("a_registers", "b_registers", "a_size", "b_size").alias("estimate"))
-                     .where(F.col("estimate") >= least))
-        best = Window.partitionBy("b").orderBy(F.desc("estimate"), "a")
-        chosen = kept(estimated.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 4 ** max(0, turn - ROUNDS_WITH_HUBS))
-                      .select("a", "b"), "pairs")
-        turn += 1
-        if chosen.isEmpty():
-            if with_hubs:
-                turn = max(turn, ROUNDS_WITH_HUBS)
-                continue
-            break
-        first, second = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
-        links = kept(chosen.join(first, "a").join(second, "b").where(_confirmed(percent)("a_set", "b_set")).select("a", "b"), "links")
-        tested = chosen if tested is None else tested.union(chosen)
-        if links.isEmpty():
-            continue
-        old, new = (groups.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")) for side in "ab")
-        joined = connected(links.join(old, "a").join(new, "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).where("a != b"))
-        joined = joined.select(F.col("node").alias("label"), F.col("label").alias("lower"))
-        groups = kept(groups.join(joined, "label", "left").select("node", F.coalesce("lower", "label").alias("label")), "groups")
+        pairs = members.join(_hubs(members, turn), "bucket").where("label != other_label").select(
+            F.col("node").alias("a"), F.col("other").alias("b"), F.col("label").alias("a_label"), F.col("other_label").alias("b_label")).distinct()
+        likely = (pairs.join(by_side[0], "a").join(by_side[1], "b")
+                  .withColumn("estimate", _estimate("a_registers", "b_registers", "a_size", "b_size")).where(F.col("estimate") >= least))
+        best = likely.groupBy("a").agg(F.max(F.struct("estimate", "b", "a_label", "b_label")).alias("best")).select("a", "best.*")
+        links = best.join(set_of[0], "a").join(set_of[1], "b").where(_confirmed(percent)("a_set", "b_set"))
+        groups = _joined(groups, links.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
+    outsiders, whole = (side.join(sets, "node").toDF("node", "task", "outer", "inner", "label", "shingles") for side in _open_comparisons(shared.join(groups, "node")))
+    keys = ["task", "outer", "inner"]
+    links = outsiders.groupBy(*keys).cogroup(whole.groupBy(*keys)).applyInPandas(_joining_links(percent), f"a {id_type}, b {id_type}")
+    groups = _joined(groups, links)
     named_groups = nodes.select("words_key", "node").join(groups, "node", "left").select("words_key", F.coalesce("label", "node").alias("found"))
     return (signed.join(named_groups, "words_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
