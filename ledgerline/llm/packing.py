@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 SHARD_TOKENS = 1_000_000
 QUERY_TERMS = 12
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-MOST_CACHED = 500_000
+MOST_CACHED = 900_000
 
 
 class TokenEncoder:
@@ -45,8 +45,6 @@ class TokenEncoder:
         return [np.array(found.ids, dtype="<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, runs: set[str]) -> None:
-        if len(self.known) > MOST_CACHED:
-            self.known, self.older = {}, self.known
         seen = runs & self.older.keys()
         self.known.update((run, self.older[run]) for run in seen)
         runs = list(runs - seen)
@@ -62,6 +60,8 @@ class TokenEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         runs = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
+        if len(self.known) > MOST_CACHED:
+            self.known, self.older = {}, self.known
         found = [list(map(self.known.get, one)) for one in runs]
         missing = {run for one, ids in zip(runs, found) if None in ids for run, known in zip(one, ids) if known is None}
         if missing:
