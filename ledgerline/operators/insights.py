@@ -45,10 +45,15 @@ REPLY_SCHEMA = T.StructType([
 
 
 # ---------------------------------------------------------------- context
+def _scoped(df: DataFrame) -> DataFrame:
+    """Every row twice: in its country's scope and in ``ALL``."""
+    return (df.withColumn("scope", F.coalesce(F.col("country"), F.lit("UNKNOWN")))
+            .unionByName(df.withColumn("scope", F.lit(ALL_SCOPE))))
+
+
 def _ranked_per_scope(df: DataFrame, order: list[Column], k: int, cols: list[str]) -> DataFrame:
     """Top ``k`` rows of every scope (each country and ``ALL``) as an array of structs."""
-    scoped = (df.withColumn("scope", F.coalesce(F.col("country"), F.lit("UNKNOWN")))
-              .unionByName(df.withColumn("scope", F.lit(ALL_SCOPE))))
+    scoped = _scoped(df)
     w = Window.partitionBy("scope").orderBy(*order)
     top = scoped.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.groupBy("scope").agg(
@@ -62,7 +67,10 @@ def _jsonable(col: str) -> Column:
 
 def insight_context(customer_mart: DataFrame, risk_mart: DataFrame, instruments: DataFrame,
                     top_customers: int = 10, top_risks: int = 20) -> DataFrame:
-    """One row per scope: top customers, top risk rows and the global top instruments."""
+    """One row per scope: top customers, top risk rows, totals over all risk rows and the global top instruments.
+
+    The totals have one entry per risk tier, so every row of the risk mart counts in a prompt of bounded size.
+    """
     cust_cols = ["user_id", "name", "country", "account_type", "risk_profile", "total_trades",
                  "total_notional", "avg_trade_size", "net_pnl_estimate", "total_fees_paid",
                  "customer_segment", "total_risk_events", "high_risk_events", "trading_days_span"]
@@ -74,15 +82,22 @@ def insight_context(customer_mart: DataFrame, risk_mart: DataFrame, instruments:
                              top_customers, cust_cols).withColumnRenamed("items", "top_customers")
     risk = _ranked_per_scope(risk_mart, [F.col("risk_score").desc_nulls_first(), *ties],
                              top_risks, risk_cols).withColumnRenamed("items", "risk_ranking")
+    measures = ["total_risk_events", "high_severity_events", "compliance_flags", "large_position_flags",
+                "rapid_trading_flags", "concentration_risk_flags"]
+    by_tier = (_scoped(risk_mart).groupBy("scope", "risk_tier")
+               .agg(F.count(F.lit(1)).alias("customers"), *[F.sum(c).alias(c) for c in measures]))
+    totals = by_tier.groupBy("scope").agg(
+        F.array_sort(F.collect_list(F.struct("risk_tier", "customers", *measures))).alias("risk_totals"))
     # The instrument list is global and of fixed length (top five): one scalar value for every scope.
     inst = instruments.agg(F.array_sort(F.collect_list(F.struct(
         "rank", *[_jsonable(c) for c in ("symbol", "instrument_type", "total_trades",
                                          "total_notional", "avg_price")]))).alias("top_instruments")).scalar()
-    scopes = cust.join(risk, "scope", "full_outer")
+    scopes = cust.join(risk.join(totals, "scope"), "scope", "full_outer")
     return scopes.select(
         "scope",
         F.coalesce("top_customers", F.array()).alias("top_customers"),
         F.coalesce("risk_ranking", F.array()).alias("risk_ranking"),
+        F.coalesce("risk_totals", F.array()).alias("risk_totals"),
         F.coalesce(inst, F.array()).alias("top_instruments"),
     )
 
@@ -90,8 +105,8 @@ def insight_context(customer_mart: DataFrame, risk_mart: DataFrame, instruments:
 # ---------------------------------------------------------------- prompt
 PROMPT_HEADER = (
     "You are a trading surveillance analyst. Using only the JSON data below, which lists the "
-    "top customers by traded notional, the customers with the highest risk scores and the most "
-    "traded instruments, write three short summaries. Reply with one JSON object with exactly "
+    "top customers by traded notional, the customers with the highest risk scores, totals over all "
+    "customers at risk by tier and the most traded instruments, write three short summaries. Reply with one JSON object with exactly "
     "the string keys anomaly_summary (unusual activity), risk_explanation (why the risk ranking "
     "looks as it does) and operational_insight (what operations should do next).\n\nDATA:\n"
 )
@@ -99,7 +114,7 @@ PROMPT_HEADER = (
 
 def insight_prompt(context: DataFrame) -> DataFrame:
     """One prompt per scope: the context as JSON (NULL fields kept) inside the instructions."""
-    data = F.to_json(F.struct("top_customers", "risk_ranking", "top_instruments"),
+    data = F.to_json(F.struct("top_customers", "risk_ranking", "risk_totals", "top_instruments"),
                      {"ignoreNullFields": "false"})
     return context.select("scope", data.alias("context_json"),
                           F.concat(F.lit(PROMPT_HEADER), data).alias("prompt"))
@@ -179,19 +194,28 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """
     text = F.trim(F.col("reply"), F.lit(" \t\r\n"))
     keys = F.json_object_keys(text)
-    is_object = keys.isNotNull() & text.startswith("{") & text.endswith("}")
+    # As the only item of a list, the text can't be followed by anything else.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    is_object = (keys.isNotNull() & text.startswith("{") & text.endswith("}") & listed.isNotNull()
+                 & F.try_variant_get(listed, "$[1]", "string").isNull())
     schema = ", ".join(f"{k} string" for k in SUMMARY_KEYS)
     parsed = F.from_json(text, schema)
     status = (F.when(F.col("reply").isNull(), "missing").when(is_object, "ok").otherwise("invalid"))
     out = [F.col(c) for c in replies.columns if c != "reply"]
     summaries = [
         F.when(status == "ok",
-               F.when(F.array_contains(keys, k), parsed[k]).otherwise(F.lit(MISSING_KEY_TEXT))).alias(k)
+               F.when(F.array_contains(keys, k), _as_written(text, k, parsed[k])).otherwise(F.lit(MISSING_KEY_TEXT))).alias(k)
         for k in SUMMARY_KEYS
     ]
     return replies.select(*out, *summaries, status.alias("parse_status"))
 
 
+def _as_written(text: Column, key: str, value: Column) -> Column:
+    """A key's value; a number keeps the digits it has in the text, such as trailing zeros."""
+    number = F.regexp_extract(text, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
+    return F.when(value.try_cast("double") == number.try_cast("double"), number).otherwise(value)
+
+
 def latest_insights(parsed: DataFrame) -> DataFrame:
     """Newest usable insight per scope (ties to the larger reply_id); execution_date filters nothing."""
     cols = ["reply_id", "execution_date", "model", "generated_at", *SUMMARY_KEYS]

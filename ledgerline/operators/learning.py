@@ -128,10 +128,10 @@ def event_type_classifier(stg_risk_events_df: DataFrame, holdout_digits: tuple[s
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep").fit(train)
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="description", outputCol="_words", pattern=r"[^\p{L}]+", toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 14),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16),
         IDF(inputCol="_tf", outputCol="features"),
         indexer,
-        LogisticRegression(featuresCol="features", labelCol="_y", regParam=0.001, maxIter=40),
+        LogisticRegression(featuresCol="features", labelCol="_y", regParam=0.001, maxIter=100),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
     ])
     model = pipe.fit(train)
@@ -174,6 +174,9 @@ def trade_anomaly_scores(filled: DataFrame, stg_instruments_df: DataFrame) -> Da
                     score.alias("anomaly_score"))
 
 
+NO_TYPE = "\u0000"
+
+
 def notional_forecast(trading_volume: DataFrame, horizon_days: int = 14, history_weeks: int = 8) -> DataFrame:
     """Daily filled notional per instrument type for ``horizon_days`` after the data ends.
 
@@ -182,7 +185,9 @@ def notional_forecast(trading_volume: DataFrame, horizon_days: int = 14, history
     count as zero), scaled by the ratio of the last four weeks to the whole
     history window to follow the recent level.
     """
+    # Trades of instruments without a type are forecast too; joins need a value that equals itself.
     daily = (trading_volume.where(F.col("trade_date").isNotNull())
+             .withColumn("instrument_type", F.coalesce("instrument_type", F.lit(NO_TYPE)))
              .groupBy("instrument_type", "trade_date")
              .agg(F.sum("total_notional").cast("double").alias("notional")))
     last = daily.agg(F.max("trade_date")).scalar()
@@ -201,7 +206,7 @@ def notional_forecast(trading_volume: DataFrame, horizon_days: int = 14, history
     w = Window.partitionBy("instrument_type").orderBy("forecast_date")
     return (future.withColumn("dow", F.dayofweek("forecast_date"))
             .join(by_dow, ["instrument_type", "dow"], "left")
-            .select("instrument_type", "forecast_date",
+            .select(F.nullif("instrument_type", F.lit(NO_TYPE)).alias("instrument_type"), "forecast_date",
                     F.row_number().over(w).alias("days_ahead"),
                     (F.coalesce("dow_mean", F.lit(0.0)) * F.coalesce("level", F.lit(1.0))).alias(
                         "forecast_notional")))

@@ -30,17 +30,16 @@ def link_keys(stg_users_df: DataFrame) -> DataFrame:
     return by_email.unionByName(by_name).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(user_id, label) for every user in ``edges``; label = smallest user id of its component.
 
-    Raises when ``max_rounds`` label-propagation rounds do not converge, rather
-    than returning partial components.
+    Labels only get smaller, so the rounds end by themselves.
     """
     spark = edges.sparkSession
     shared_dir(spark)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "user_id").groupBy("key").agg(F.min("label").alias("kl"))
         proposed = edges.join(key_label, "key").groupBy("user_id").agg(F.min("kl").alias("nl"))
         spread = labels.join(proposed, "user_id", "left").select(
@@ -54,7 +53,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         if updated.where("changed").limit(1).count() == 0:
             return updated.select("user_id", "label")
         labels = updated.select("user_id", "label")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def linked_account_clusters(stg_users_df: DataFrame) -> DataFrame:

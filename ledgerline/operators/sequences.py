@@ -79,8 +79,10 @@ def rapid_trading_bursts(filled: DataFrame, min_trades: int = 10, window_seconds
     next_start = (F.col("b") + 1) * F.lit(bucket_seconds * MICROS_PER_SECOND)
     halo = (t.where(F.col("us") >= next_start - width)
             .withColumn("b", F.col("b") + 1).withColumn("own", F.lit(False)))
-    w = Window.partitionBy("user_id", "b").orderBy("us").rangeBetween(-width, 0)
-    counted = owners.unionByName(halo).withColumn("window_count", F.count(F.lit(1)).over(w))
+    # Trades up to now less those before the span: two running counts, so a crowded minute costs linear time.
+    w = Window.partitionBy("user_id", "b").orderBy("us")
+    until, before = (F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -width - 1))
+    counted = owners.unionByName(halo).withColumn("window_count", until - before)
     burst = F.col("window_count") >= min_trades
     per_user = counted.where("own").groupBy("user_id").agg(
         F.max("window_count").alias("max_trades_60s"),

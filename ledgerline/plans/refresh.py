@@ -80,7 +80,7 @@ def refresh(spark: SparkSession, landed: DataFrame, warehouse: str, execution_da
         publish_view(df, name)
     log.append(("models", "done", None, "staging and intermediate views published"))
 
-    stamp = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    stamp = F.lit(dt.datetime.now(dt.timezone.utc))
     marts = {
         "mart_customer_activity": models.mart_customer_activity(
             inter["int_customer_activity"], rollups.user_risk_counts(stg["stg_risk_events"]), stamp),

@@ -2,8 +2,8 @@
 
 Lines arrive as a stream. Each micro-batch appends its lines to a pending
 store (one folder per batch id; a replayed batch writes a fresh attempt
-with the same lines). When a run has drained all available input, the files whose
-lines have arrived and that have no recorded outcome yet are converted with
+with the same lines). A manifest announces each file's number of lines. When a run has drained all available
+input, the files whose lines have all arrived and that have no recorded outcome yet are converted with
 the batch loading rules and committed together: their typed rows per raw
 table first, then their outcome rows, whose completed write is the commit
 mark. A restart therefore never loads a file twice (committed outcomes are
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import unique_dir
 from ledgerline.sources import landing
 from ledgerline.sources.catalog import attempted_versions, new_attempt, path_exists, version_path
-from ledgerline.sources.tables import LANDING_SCHEMA, RAW_SCHEMAS
+from ledgerline.sources.tables import LANDING_SCHEMA, RAW_SCHEMAS, read_table
 from ledgerline.streaming.runner import run_until_drained, table_stream
 
 OUTCOME_SCHEMA = "file_name string, target_table string, status string, rows_loaded bigint"
@@ -49,15 +49,23 @@ class LandingIngest:
         paths = [p for p in paths if path_exists(spark, p)]
         return spark.read.parquet(*paths) if paths else spark.createDataFrame([], RAW_SCHEMAS[table])
 
-    def finalize(self, spark: SparkSession) -> None:
-        """Convert and commit every fully arrived file that has no outcome yet."""
+    def finalize(self, spark: SparkSession, manifest: DataFrame) -> None:
+        """Convert and commit every fully arrived file that has no outcome yet.
+
+        A file of ``manifest`` (file_name, line_count) is complete once its lines 1 to line_count are there;
+        other lines wait in the pending store.
+        """
         staged = attempted_versions(spark, self.pending)
         if not staged:
             return
         lines = spark.read.schema(LANDING_SCHEMA).parquet(*[p for _, p in sorted(staged.items())])
         committed = self._committed(spark)
         done = self.outcomes(spark).select("file_name")
-        new_lines = lines.join(done, "file_name", "left_anti").dropDuplicates(["file_name", "line_no"]).persist()
+        waiting = (lines.join(done, "file_name", "left_anti").join(manifest, "file_name")
+                   .where(F.col("line_no").between(1, F.col("line_count"))).dropDuplicates(["file_name", "line_no"]))
+        complete = (waiting.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.max("line_count").alias("announced"))
+                    .where("n = announced").select("file_name"))
+        new_lines = waiting.join(complete, "file_name", "left_semi").drop("line_count").persist()
         try:
             if new_lines.limit(1).count() == 0:
                 return
@@ -86,6 +94,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, work_dir: str | No
     query = (lines.writeStream.option("checkpointLocation", ingest.checkpoint)
              .foreachBatch(ingest.stage).trigger(availableNow=True).start())
     run_until_drained(query)
-    ingest.finalize(spark)
+    manifest = read_table(spark, data_dir, "landing_manifest").select("file_name", "line_count")
+    ingest.finalize(spark, manifest)
     return ingest.outcomes(spark).select(
         "file_name", "target_table", "status", F.col("rows_loaded").cast("bigint").alias("rows_loaded"))

@@ -25,9 +25,6 @@ from ledgerline.streaming.runner import (
     UpsertTable, append_to_files, read_appended, run_until_drained, table_stream, upsert_stream,
 )
 
-# Lateness the event-time state tolerates: trades arrive up to ten days late.
-LATENESS = "11 days"
-
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
     base = work_dir or unique_dir(spark, "streams", name)
@@ -45,7 +42,8 @@ def dedup_rows(raw_trades_stream: DataFrame) -> DataFrame:
     The dedup state is keyed by trade_id and a SHA-256 digest of the whole
     row (encoded with NULLs kept), which bounds the key size per row.
     """
-    cols = [f.name for f in RAW_SCHEMAS["raw_trades"].fields]
+    cols = [epoch_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+            for f in RAW_SCHEMAS["raw_trades"].fields]
     digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
     return (raw_trades_stream.where(F.col("trade_id").isNotNull())
             .withColumn("_row", digest).dropDuplicates(["trade_id", "_row"]).drop("_row"))
@@ -68,8 +66,7 @@ def hourly_volume(raw_trades_stream: DataFrame) -> DataFrame:
     t = staging.filled(staging.stg_trades(raw_trades_stream)).where(
         F.col("instrument_id").isNotNull() & F.col("traded_at").isNotNull())
     t = t.withColumn("_hour", F.timestamp_micros(F.floor(epoch_micros("traded_at") / hour) * hour))
-    return (t.withWatermark("_hour", LATENESS)
-            .groupBy("_hour", "instrument_id")
+    return (t.groupBy("_hour", "instrument_id")
             .agg(F.count(F.lit(1)).alias("trades"), F.sum("notional_value").alias("notional")))
 
 
@@ -233,18 +230,15 @@ def settlement_pairs(raw_trades_stream: DataFrame, raw_transactions_stream: Data
                      max_hours: int = 72) -> DataFrame:
     """Filled trade rows paired with settlements made 0 to ``max_hours`` after them.
 
-    Both sides carry a watermark, and the join's time bound lets Spark drop
-    join state once a trade can no longer be matched.
+    Rows match however late they arrive, so the join keeps the key and time of both sides' rows as state.
     """
     t = (staging.filled(staging.stg_trades(raw_trades_stream))
          .where(F.col("traded_at").isNotNull())
-         .select(F.col("trade_id").alias("t_trade_id"), "traded_at", as_instant("traded_at").alias("t_ev"))
-         .withWatermark("t_ev", LATENESS))
+         .select(F.col("trade_id").alias("t_trade_id"), "traded_at", as_instant("traded_at").alias("t_ev")))
     x = (staging.stg_transactions(raw_transactions_stream)
          .where((F.col("transaction_type") == "trade_settlement") & F.col("trade_id").isNotNull()
                 & F.col("transacted_at").isNotNull())
-         .select("trade_id", "transaction_id", "transacted_at", as_instant("transacted_at").alias("x_ev"))
-         .withWatermark("x_ev", LATENESS))
+         .select("trade_id", "transaction_id", "transacted_at", as_instant("transacted_at").alias("x_ev")))
     cond = ((F.col("t_trade_id") == F.col("trade_id")) & (F.col("x_ev") >= F.col("t_ev"))
             & (F.col("x_ev") <= F.col("t_ev") + F.expr(f"INTERVAL {max_hours} HOURS")))
     return t.join(x, cond, "inner").select("trade_id", "transaction_id", "traded_at", "transacted_at")

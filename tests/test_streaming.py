@@ -30,9 +30,9 @@ def _split(spark, source_dir, name, tmp_path_factory):
 @pytest.fixture(scope="module")
 def arriving(spark, odd_dir, tmp_path_factory):
     parts = {name: _split(spark, odd_dir, name, tmp_path_factory) for name in ("raw_trades", "raw_risk_events")}
-    # Landed files arrive whole: each file's lines land together.
+    # The lines of one file arrive in different parts.
     lines = jobs._layers(spark, odd_dir).raw("csv_landing")
-    group = F.pmod(F.xxhash64("file_name"), F.lit(4))
+    group = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(4))
     parts["csv_landing"] = [lines.where(group == i) for i in range(4)]
     return None, parts
 
@@ -104,6 +104,7 @@ def test_landing_stream_loads_each_file_once(spark, odd_dir, arriving, tmp_path)
     _, parts = arriving
     data = str(tmp_path / "in")
     work = str(tmp_path / "work")
+    jobs._layers(spark, odd_dir).raw("landing_manifest").write.parquet(f"{data}/landing_manifest.parquet")
     _arrive(data, parts, "csv_landing", [0, 1])
     landing_stream.stream_landing_ingest(spark, data, work_dir=work)
     _arrive(data, parts, "csv_landing", [2, 3])
