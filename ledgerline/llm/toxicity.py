@@ -204,13 +204,15 @@ def fit(documents: DataFrame, labels: DataFrame, *, most_documents: int = 20_000
     """Train on documents (doc_id, text) with labels (doc_id, toxic 0 or 1); other rows and columns are ignored.
 
     At most about `most_documents` labelled documents are read, chosen by id hash, and the `most_words` words
-    found in most of their sentences are learned from. Without any toxic or any clean label, every text gets
+    found in most of their sentences are learned from. A fifth of the documents is kept apart to learn what chance
+    the evidence stands for. Without any toxic or any clean label, every text gets
     the same chance.
     """
     labelled = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = bounded_sample(labelled, "doc_id", most_documents)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    counts = (rows.mapInPandas(_sentence_words, "word string, toxic long, clean long").groupBy("word")
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)) == 0).alias("apart")))
+    counts = (rows.where("NOT apart").mapInPandas(_sentence_words, "word string, toxic long, clean long").groupBy("word")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .orderBy((F.col("toxic") + F.col("clean")).desc(), "word").limit(most_words).toPandas())
     if not counts["toxic"].sum() or not counts["clean"].sum():
@@ -222,5 +224,7 @@ def fit(documents: DataFrame, labels: DataFrame, *, most_documents: int = 20_000
     def evidence(texts: pd.Series) -> pd.Series:
         return pd.Series(list(text_evidence(texts, machine)))
 
-    seen = rows.select(evidence("text").alias("evidence"), "toxic").toPandas()
+    seen = rows.where("apart").select(evidence("text").alias("evidence"), "toxic").toPandas()
+    if seen["toxic"].nunique() < 2:
+        seen = rows.select(evidence("text").alias("evidence"), "toxic").toPandas()
     return ToxicityModel(machine, fit_chance(np.stack(seen["evidence"].to_list()), seen["toxic"].to_numpy(float)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerline.llm.vectors import best_rows, ranked, usable
 
 LEAF = 48
+QUERY_LEAF = 8
 BRANCHES = 12
 
 
@@ -35,7 +36,7 @@ class Node:
         return float(np.linalg.norm(self.centre))
 
 
-def cover_tree(vectors: np.ndarray, rows: np.ndarray) -> Node:
+def cover_tree(vectors: np.ndarray, rows: np.ndarray, leaf: int = LEAF) -> Node:
     """A tree over the given rows: each child covers the vectors nearest to its centre.
 
     Centres are picked farthest first until they cover the node at half its radius, or number BRANCHES.
@@ -43,7 +44,7 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray) -> Node:
     centre = vectors[rows].mean(axis=0)
     distance = np.linalg.norm(vectors[rows] - centre, axis=1)
     node = Node(centre, float(distance.max(initial=0.0)), rows)
-    if len(rows) <= LEAF or node.radius == 0:
+    if len(rows) <= leaf or node.radius == 0:
         return node
     nearest, owner = np.full(len(rows), np.inf), np.zeros(len(rows), dtype=np.int64)
     following = int(distance.argmax())
@@ -54,7 +55,7 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray) -> Node:
         following = int(nearest.argmax())
         if nearest[following] <= node.radius / 2:
             break
-    node.children = [cover_tree(vectors, rows[owner == branch]) for branch in np.unique(owner)]
+    node.children = [cover_tree(vectors, rows[owner == branch], leaf) for branch in np.unique(owner)]
     return node
 
 
@@ -68,7 +69,7 @@ class DualSearch:
 
     def run(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Scores and ids of each query's matches, best first."""
-        self._descend(cover_tree(self.queries, np.arange(len(self.queries))), cover_tree(self.vectors, np.arange(len(self.vectors))))
+        self._descend(cover_tree(self.queries, np.arange(len(self.queries)), QUERY_LEAF), cover_tree(self.vectors, np.arange(len(self.vectors))))
         return self.found
 
     @staticmethod
