@@ -57,7 +57,7 @@ def codewords(languages: int, bits: int = BITS) -> np.ndarray:
 
 def fit_bits(features: np.ndarray, targets: np.ndarray, steps: int = 300, ridge: float = 1e-4) -> np.ndarray:
     """Logistic weights of all bits at once (one column each, offset last), by accelerated gradient steps."""
-    rows = np.hstack([features, np.ones((len(features), 1))]).astype(np.float32)
+    rows = np.hstack([features, np.ones((len(features), 1), dtype=np.float32)])
     targets = targets.astype(np.float32)
     weights = ahead = np.zeros((rows.shape[1], targets.shape[1]), dtype=np.float32)
     for step in range(steps):
@@ -107,15 +107,16 @@ def fit(documents: DataFrame, *, most_documents: int = 6_000) -> LanguageModel:
 
     At most about `most_documents` of them are read, chosen by id hash. Without any, every text is `und`.
     """
-    @pandas_udf("array<float>")
+    @pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([letter_features(text).astype(np.float32) for text in texts])
+        return pd.Series([letter_features(text).astype(np.float16).tobytes() for text in texts])
 
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", "lang")
     rows = bounded_sample(known, "doc_id", most_documents).select("lang", features("text").alias("features")).toPandas()
-    found = np.stack(rows["features"].to_list()) if len(rows) else np.zeros((0, FEATURES))
-    rows, found = rows[found.any(axis=1)], found[found.any(axis=1)]
-    index, languages = pd.factorize(rows["lang"], sort=True)
+    found = np.frombuffer(b"".join(rows.pop("features")), dtype=np.float16).reshape(-1, FEATURES)
+    lettered = found.any(axis=1)
+    index, languages = pd.factorize(rows["lang"][lettered], sort=True)
+    found = found[lettered].astype(np.float32)
     code = codewords(len(languages))
     if not len(languages):
         return LanguageModel([], code, np.zeros((FEATURES + 1, BITS)), code)
