@@ -10,6 +10,8 @@ through a word satisfies this everywhere, and it is the one that merging the who
 from __future__ import annotations
 
 import re
+import string
+from array import array
 from functools import cache
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 SPACE = "▁"
+LETTER = r"[^\W\d_]"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MOST_CACHED = 400_000
 UNKNOWN_PENALTY = 10.0
@@ -42,14 +45,22 @@ class PieceCoder:
         self.unknown = len(pieces)
         self.scores = np.append(self.scores, self.scores.min() - UNKNOWN_PENALTY)
         breaks = "" if any("\n" in piece and len(piece) > 1 for piece in self.id_of) else "\n"
-        self.units = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n")
+        self.units = re.compile(f"{self._before_mark()}{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n")
         self.bytes_of = [piece.replace(SPACE, " ").encode() for piece in pieces]
         for value, i in enumerate(byte_ids):
             self.bytes_of[i] = bytes([value])
         for i in special:
             self.bytes_of[i] = b""
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.stay_apart: dict[int, bool] = {}
+        self.edges: tuple[dict[int, list[tuple[str, float]]], ...] = ({}, {})
+
+    def _before_mark(self) -> str:
+        """Pattern of a word that ends before a punctuation mark which no piece joins to a letter."""
+        joined = set(re.findall(f"(?<={LETTER})[{re.escape(string.punctuation)}]", "\n".join(self.id_of)))
+        marks = "".join(set(string.punctuation) - joined)
+        return f"{SPACE}*{LETTER}+(?=[{re.escape(marks)}])|" if marks else ""
 
     @staticmethod
     def _hash(text: str) -> int:
@@ -58,10 +69,10 @@ class PieceCoder:
             total = (total * int(BASE) + ord(letter) + 1) % 2**64
         return total
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces of a short text after merging neighbours, highest score first, then leftmost."""
+    def _merged(self, text: str, least: int = 1) -> list[str]:
+        """The parts of a short text after merging neighbours, highest score first, then leftmost, down to `least` parts."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > least:
             joined = [self.id_of.get(a + b) for a, b in zip(parts, parts[1:])]
             at = max(range(len(joined)), key=lambda i: (-np.inf if joined[i] is None else self.scores[joined[i]], -i))
             if joined[at] is None:
@@ -69,6 +80,29 @@ class PieceCoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _edge(self, piece: int, side: int) -> list[tuple[str, float]]:
+        """The parts that a piece has had at its end (side 1) or start (0) while it was merged, each with the score
+        of the merge that took it in. A piece that merging never gives has none."""
+        found = self.edges[side].get(piece)
+        if found is None:
+            text, below = self.pieces[piece], -np.inf
+            found = [(text, below)] if len(self._merged(text)) == 1 else []
+            while found and len(text) > 1:
+                below, text = self.scores[self.id_of[text]], self._merged(text, 2)[side]
+                found.append((text, below))
+            self.edges[side][piece] = found
+        return found
+
+    def _stays(self, left: int, right: int) -> bool:
+        """Whether no merge joins the end of one piece to the start of the next before these are whole."""
+        ends, starts = self._edge(left, 1), self._edge(right, 0)
+        for end, end_taken in ends:
+            for start, start_taken in starts:
+                joined = self.id_of.get(end + start)
+                if joined is not None and self.scores[joined] > end_taken and self.scores[joined] >= start_taken:
+                    return False
+        return bool(ends and starts)
+
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbouring pieces stays as it is when its characters are merged."""
         keys, place = np.unique(left * (self.unknown + 1) + right, return_inverse=True)
@@ -77,7 +111,7 @@ class PieceCoder:
             answer = self.stay_apart.get(key)
             if answer is None:
                 a, b = divmod(key, self.unknown + 1)
-                answer = self.unknown in (a, b) or self._merged(self.pieces[a] + self.pieces[b]) == [self.pieces[a], self.pieces[b]]
+                answer = self.unknown in (a, b) or self._stays(a, b)
                 self.stay_apart[key] = answer
             out[i] = answer
         return out[place]
@@ -116,7 +150,7 @@ class PieceCoder:
             for at in range(0, len(group), 20_000):
                 part = group[at:at + 20_000]
                 for unit, ids in zip(part, self.segment(part)):
-                    self.known[unit] = self._with_bytes(unit, ids) if self.unknown in ids else ids
+                    self.known[unit] = array("i", self._with_bytes(unit, ids) if self.unknown in ids else ids).tobytes()
 
     def _with_bytes(self, unit: str, ids: list[int]) -> list[int]:
         out, at = [], 0
@@ -126,15 +160,18 @@ class PieceCoder:
             at += size
         return out
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, read with a space in front; NULL and empty texts have none."""
         units = [self.units.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.known) > MOST_CACHED:
-            self.known = {}
+            self.known, self.older = {}, self.known
         if len(self.stay_apart) > 4 * MOST_CACHED:
             self.stay_apart = {}
-        self._learn(list({unit for found in units for unit in found} - self.known.keys()))
-        return [[i for unit in found for i in self.known[unit]] for found in units]
+        missing = set().union(*units) - self.known.keys()
+        seen = missing & self.older.keys()
+        self.known.update((unit, self.older[unit]) for unit in seen)
+        self._learn(list(missing - seen))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32) for found in units]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: encoding's space in front goes, and byte pieces join to characters again."""
@@ -157,8 +194,8 @@ def encoded(text: Column, model_path: str, *, merges: bool = True) -> Column:
     @pandas_udf(ArrayType(IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:
         coder, out = piece_coder(model_path, merges), []
-        for at in range(0, len(texts), 200):
-            out += [np.array(ids, dtype=np.int32) for ids in coder.encode(texts.iloc[at:at + 200].tolist())]
+        for at in range(0, len(texts), 500):
+            out += coder.encode(texts.iloc[at:at + 500].tolist())
         return pd.Series(out)
     return encode(text)
 
