@@ -66,7 +66,7 @@ class TokenEncoder:
         missing = {run for one, ids in zip(runs, found) if None in ids for run, known in zip(one, ids) if known is None}
         if missing:
             stems = {run: run[:-1] for run in missing if run[-1:] in (".", ",") and run[:-1].isalpha()}
-            self._learn({*missing.difference(stems), *stems.values(), ".", ","} - self.known.keys())
+            self._learn({*missing.difference(stems), *stems.values(), ".", ","}.difference(self.known))
             self.known.update((run, self.known[stem] + self.known[run[-1]]) for run, stem in stems.items())
         known = self.known
         return [b"".join([known[run] if ids is None else ids for run, ids in zip(one, every)] if None in every else every)

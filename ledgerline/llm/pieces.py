@@ -105,16 +105,11 @@ class PieceCoder:
 
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbouring pieces stays as it is when its characters are merged."""
-        keys, place = np.unique(left * (self.unknown + 1) + right, return_inverse=True)
-        out = np.ones(len(keys), dtype=bool)
-        for i, key in enumerate(keys.tolist()):
-            answer = self.stay_apart.get(key)
-            if answer is None:
-                a, b = divmod(key, self.unknown + 1)
-                answer = self.unknown in (a, b) or self._stays(a, b)
-                self.stay_apart[key] = answer
-            out[i] = answer
-        return out[place]
+        keys = (left * (self.unknown + 1) + right).tolist()
+        for key in set(keys).difference(self.stay_apart):
+            a, b = divmod(key, self.unknown + 1)
+            self.stay_apart[key] = self.unknown in (a, b) or self._stays(a, b)
+        return np.fromiter(map(self.stay_apart.__getitem__, keys), dtype=bool, count=len(keys))
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """Piece ids of words that all have the same length; characters without a piece get the id `unknown`."""
@@ -124,23 +119,33 @@ class PieceCoder:
         for i in range(length):
             hashes[i + 1] = hashes[i] * BASE + codes[:, i] + np.uint64(1)
         best = np.full((length + 1, count), -np.inf)
-        best[0] = 0
+        best[0], every = 0, np.arange(count)
         back, piece = np.zeros((length + 1, count), dtype=np.int64), np.full((length + 1, count), self.unknown)
         for end in range(1, length + 1):
             for start in range(max(0, end - self.longest), end):
                 key = hashes[end] - hashes[start] * self.powers[end - start]
-                slot = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                found = np.where(self.keys[slot] == key, self.ids[slot], self.unknown)
-                total = best[start] + self.scores[found]
-                rows = np.flatnonzero((total > best[end]) & ((found < self.unknown) | (end - start == 1)))
-                if self.merges and start and len(rows):
-                    rows = rows[self._apart(piece[start, rows], found[rows])]
-                best[end, rows], back[end, rows], piece[end, rows] = total[rows], start, found[rows]
-        at, steps, every = np.full(count, length), [], np.arange(count)
+                slot = np.searchsorted(self.keys, key)
+                slot[slot == len(self.keys)] = 0
+                known = self.keys[slot] == key
+                if end - start == 1:
+                    rows, found = every, np.where(known, self.ids[slot], self.unknown)
+                else:
+                    rows = np.flatnonzero(known)
+                    found = self.ids[slot[rows]]
+                total = best[start, rows] + self.scores[found]
+                better = total > best[end, rows]
+                if self.merges and start:
+                    better[better] = self._apart(piece[start, rows[better]], found[better])
+                rows = rows[better]
+                best[end, rows], back[end, rows], piece[end, rows] = total[better], start, found[better]
+        at, steps = np.full(count, length), []
         while at.any():
             steps.append(np.where(at > 0, piece[at, every], -1))
             at = back[at, every]
-        return [[i for i in ids if i >= 0] for ids in np.array(steps[::-1]).T.tolist()]
+        ways = np.array(steps[::-1]).T
+        taken = ways >= 0
+        ids, ends = ways[taken].tolist(), np.cumsum(taken.sum(axis=1)).tolist()
+        return [ids[low:high] for low, high in zip([0, *ends], ends)]
 
     def _learn(self, units: list[str]) -> None:
         by_length: dict[int, list[str]] = {}
@@ -167,7 +172,7 @@ class PieceCoder:
             self.known, self.older = {}, self.known
         if len(self.stay_apart) > 4 * MOST_CACHED:
             self.stay_apart = {}
-        missing = set().union(*units) - self.known.keys()
+        missing = set().union(*units).difference(self.known)
         seen = missing & self.older.keys()
         self.known.update((unit, self.older[unit]) for unit in seen)
         self._learn(list(missing - seen))
@@ -190,14 +195,17 @@ def piece_coder(model_path: str, merges: bool) -> PieceCoder:
 
 
 def encoded(text: Column, model_path: str, *, merges: bool = True) -> Column:
-    """Piece ids of a text column, as array<int>. The model file must be readable by every executor."""
+    """Piece ids of a text column, as array<int>. The model file must be readable by every executor.
+
+    Spark computes the column once, also where several others are derived from it.
+    """
     @pandas_udf(ArrayType(IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:
         coder, out = piece_coder(model_path, merges), []
         for at in range(0, len(texts), 500):
             out += coder.encode(texts.iloc[at:at + 500].tolist())
         return pd.Series(out)
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, model_path: str, *, merges: bool = True) -> Column:
