@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; rows without doc_id stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
+    """Keep one document of each group that overlaps by 80 percent or more; rows without doc_id stay."""
+    groups = near_duplicates.near_duplicate_groups(docs, percent=80)
     return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

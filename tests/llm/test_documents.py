@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import (
     interpolated_lm, language_id, near_duplicates, packing, personal_data, pieces, repeated_spans, toxicity,
 )
@@ -71,6 +72,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert found.loc[0, "n_shingles"] == 0 and found.loc[3, "n_shingles"] == 1
 
 
+def test_pipeline_drops_documents_that_overlap_by_four_fifths(spark):
+    words = [f"w{i}" for i in range(109)]
+    texts = [" ".join(words[:100]), " ".join(words[:91] + words[100:]), " ".join(words[:50] + words[:49:-1])]
+    assert _linked(texts, 82) == {0: 0, 1: 0, 2: 2} and _linked(texts, 83)[1] == 1
+    left = corpus_pipeline.drop_near_duplicates(spark, _table(spark, texts), "")
+    assert sorted(row["doc_id"] for row in left.collect()) == [0, 2]
+
+
 def test_compressed_registers_estimate_similarity():
     values = np.random.default_rng(5).integers(0, 2**63, 3000).astype(np.uint64)
     one, other = (near_duplicates.registers(part)[None, :] for part in (values[:2700], values[300:]))
