@@ -1,8 +1,9 @@
-"""Removal of passages that repeat across documents.
+"""Removal of passages that repeat across documents, wherever in a sentence they start and end.
 
-Every run of consecutive sentences long enough to be a passage is hashed, and equal runs are found over the
-whole collection. The first run of each kind stays where it is; every sentence that any later one covers is
-removed. Sentences outside repeated runs are never touched.
+Runs of a fixed number of words are hashed at the start of every sentence and at places the words themselves
+choose: of any so many neighbouring runs, the one with the smallest hash. Two copies of a passage choose the same
+places, whatever is around them, and their runs leave no gap. Equal runs are found over the whole collection, and
+each stretch of them grows at both ends as long as its words equal those of the first copy. The first copy stays.
 """
 
 from __future__ import annotations
@@ -12,79 +13,152 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from ledgerline.llm.storage import kept
+from ledgerline.llm.text import MIX, run_hashes
 
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?!\s)[^.!?\n]*)*(?:[.!?]+\s*|\n\s*|$)")
+WORD = re.compile(r"\S+")
+SENTENCE_ENDS = (".", "!", "?")
 LEAST_SENTENCES = 2
 LEAST_WORDS = 20
+#: So few equal words beyond the end of a sentence are taken for chance.
+CHANCE_WORDS = 4
 
 
-def sentences(text: str) -> list[tuple[int, int]]:
-    """Start and end of each sentence; together they cover the whole text."""
-    return [found.span() for found in SENTENCE.finditer(text) if found.end() > found.start()]
+def chosen_runs(hashes: np.ndarray, opens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the chosen runs of `length` words; `opens` marks words that start a sentence.
 
-
-def sentence_runs(text: str | None, least_sentences: int, least_words: int) -> tuple[list[str], list[int], list[int]]:
-    """From each sentence, the shortest run long enough: its words in lower case, its start and its end."""
-    spans = sentences(text or "")
-    words = [text[start:end].lower().split() for start, end in spans]
-    totals = np.cumsum([0, *map(len, words)])
-    ends = np.maximum(np.searchsorted(totals, totals[:-1] + least_words), np.arange(len(spans)) + least_sentences)
-    whole = [(i, end) for i, end in enumerate(ends.tolist()) if end <= len(spans) and words[i]]
-    joined = [" ".join(found) for found in words]
-    return ([" ".join(filter(None, joined[i:end])) for i, end in whole],
-            [spans[i][0] for i, _ in whole], [spans[end - 1][1] for _, end in whole])
-
-
-@pandas_udf(StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    def cut(text: str | None, spans: np.ndarray | None) -> str | None:
-        if text is None or spans is None or not len(spans):
-            return text
-        pieces, at = [], 0
-        for span in spans:
-            pieces.append(text[at:max(at, span["start"])])
-            at = max(at, span["end"])
-        return "".join(pieces) + text[at:]
-    return pd.Series([cut(*pair) for pair in zip(texts, removed)], dtype=object)
-
-
-def repeated_spans(documents: DataFrame, *, least_sentences: int = LEAST_SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Per document (doc_id, text) with repeated passages: spans, an array of (start, end) in code points.
-
-    A passage is a run of at least `least_sentences` sentences and `least_words` words, compared without case
-    and white space. The first one by doc_id, then by place, isn't listed. Spans may overlap and are in order.
-    Texts that are NULL, blank or shorter than a passage have none. Rows without doc_id take no part, and rows
-    that repeat another one count once.
+    Where a few words repeat at once within a sentence, each round gets a hash of its own, so it is no copy of the
+    round before it.
+    """
+    runs = run_hashes(hashes, length)
+    if not len(runs):
+        return runs.view(np.int64), np.empty(0, dtype=np.int32)
+    width = min(length, len(runs))
+    near = np.lib.stride_tricks.sliding_window_view(runs, width)
+    chosen = opens[:len(runs)].copy()
+    chosen[np.arange(len(near)) + width - 1 - near[:, ::-1].argmin(axis=1)] = True
+    places = np.flatnonzero(chosen)
+    found = runs[places]
+    order = np.argsort(found, kind="stable")
+    again = np.concatenate([[False], (np.diff(places[order]) <= length) & (found[order][1:] == found[order][:-1])])
+    count = np.arange(len(order))
+    turn = np.empty(len(order), dtype=np.uint64)
+    turn[order] = count - np.maximum.accumulate(np.where(again, 0, count))
+    turn[opens[places]] = 0
+    return (found + turn * MIX).view(np.int64), places.astype(np.int32)
+
+
+def text_runs(texts: list[str], length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The chosen runs of each text, compared without case and white space."""
+    lines = [[line.split() for line in text.lower().split("\n")] for text in texts]
+    words = np.array([word for one in lines for line in one for word in line] or [""], dtype=object)
+    codes, kinds = pd.factorize(words)
+    hashes = pd.util.hash_array(kinds, categorize=False)[codes]
+    ends = np.array([word.endswith(SENTENCE_ENDS) for word in kinds])[codes]
+    found, at = [], 0
+    for one in lines:
+        starts = np.cumsum([0, *map(len, one)])
+        size = int(starts[-1])
+        opens = np.concatenate([[True], ends[at:at + size]])
+        opens[starts] = True
+        found.append(chosen_runs(hashes[at:at + size], opens[:size], length))
+        at += size
+    return found
+
+
+def passages(text: str, edges: list[dict], least_sentences: int, least_words: int) -> list[tuple[int, int]]:
+    """Start and end in the text of each stretch of repeated runs, grown to its real edges, if it is a passage."""
+    spans, words = [found.span() for found in WORD.finditer(text)], text.lower().split()
+    opens = [i for i in range(1, len(words)) if words[i - 1].endswith(SENTENCE_ENDS) or "\n" in text[spans[i - 1][1]:spans[i][0]]]
+    opens = np.array([0, *opens, len(words)])
+    found, low = [], 0
+    for edge in edges:
+        if edge["opens"]:
+            low = edge["place"]
+            for word in reversed(edge["before"].split()):
+                if not low or words[low - 1] != word:
+                    break
+                low -= 1
+        if edge["closes"]:
+            high = edge["place"] + least_words
+            for word in edge["after"].split():
+                if high == len(words) or words[high] != word:
+                    break
+                high += 1
+            inside = opens[(opens >= low) & (opens <= high)]
+            if len(inside):
+                low = int(inside[0]) if inside[0] - low <= CHANCE_WORDS else low
+                high = int(inside[-1]) if high - inside[-1] <= CHANCE_WORDS else high
+            if len(inside) > least_sentences or high - low >= 2 * least_words:
+                found.append((spans[low][0], spans[high][0] if high < len(words) else len(text)))
+    return found
+
+
+def _without(least_sentences: int, least_words: int):
+    @pandas_udf(StringType())
+    def without(texts: pd.Series, edges: pd.Series) -> pd.Series:
+        def cut(text: str | None, found: np.ndarray | None) -> str | None:
+            if text is None or found is None:
+                return text
+            pieces, at = [], 0
+            for start, end in passages(text, found, least_sentences, least_words):
+                pieces.append(text[at:max(at, start)])
+                at = max(at, end)
+            return "".join(pieces) + text[at:]
+        return pd.Series([cut(*pair) for pair in zip(texts, edges)], dtype=object)
+    return without
+
+
+def repeated_edges(documents: DataFrame, length: int) -> DataFrame:
+    """Per document (doc_id, text) with repeated runs of `length` words: edges, where stretches of them open and close.
+
+    Each edge has the place of its run, counted in words, and the words before or after the first copy of the run.
     """
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                found = [sentence_runs(text, least_sentences, least_words) for text in part["text"]]
-                hashes = pd.util.hash_array(np.array([run for one in found for run in one[0]] or [""], dtype=object), categorize=False).view(np.int64)
-                cuts = np.cumsum([len(one[0]) for one in found])
-                yield pd.DataFrame({"doc_id": part["doc_id"], "runs": np.split(hashes[:cuts[-1]], cuts[:-1]),
-                                    "starts": [one[1] for one in found], "ends": [one[2] for one in found]})
+                found = text_runs(part["text"].tolist(), length)
+                yield pd.DataFrame({"doc_id": part["doc_id"], "runs": [one[0] for one in found], "places": [one[1] for one in found]})
+
+    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(low, first, " ".join(words[max(first - length, 0):first]), " ".join(words[first + length:first + 2 * length]))
+                    for low, text, firsts in zip(batch["low"], batch["text"], batch["firsts"]) for words in [text.lower().split()] for first in firsts]
+            yield pd.DataFrame(rows, columns=["low", "first", "before", "after"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    found = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInPandas(
-        runs, f"doc_id {id_type}, runs array<long>, starts array<int>, ends array<int>")
-    found = kept(found, "runs")
-    single = found.select("doc_id", F.explode(F.arrays_zip("runs", "starts", "ends")).alias("run")).select(
-        F.col("run.runs").alias("run"), "doc_id", F.col("run.starts").alias("start"), F.col("run.ends").alias("end"))
-    repeated = kept(single.groupBy("run").agg(F.min("doc_id").alias("low"), F.min_by("start", F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    found = kept(texts.mapInPandas(runs, f"doc_id {id_type}, runs array<long>, places array<int>"), "runs")
+    single = found.select("doc_id", F.explode(F.arrays_zip("runs", "places")).alias("run")).select(
+        F.col("run.runs").alias("run"), "doc_id", F.col("run.places").alias("place"))
+    repeated = kept(single.groupBy("run").agg(F.min("doc_id").alias("low"), F.min_by("place", F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
                     .where("n > 1").select("run", "low", "first"), "repeated")
-    return (single.join(repeated, "run").where("doc_id != low OR start != first")
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
-
-
-def without_repeated_passages(documents: DataFrame, **limits: int) -> DataFrame:
-    """The documents with every repeated passage but its first removed from text; all other columns stay."""
-    spans = repeated_spans(documents, **limits).select(F.col("doc_id").alias("_repeated_in"), F.col("spans").alias("_repeated_spans"))
-    joined = documents.join(spans, documents["doc_id"] == spans["_repeated_in"], "left")
-    return joined.withColumn("text", _without("text", "_repeated_spans")).select(*documents.columns)
+    in_text = Window.partitionBy("doc_id").orderBy("place")
+    edges = kept(single.join(repeated, "run").where("doc_id != low OR place != first")
+                 .select("doc_id", "place", "low", "first",
+                         (F.col("place") - F.coalesce(F.lag("place").over(in_text), F.lit(-length - 1)) > length).alias("opens"),
+                         (F.coalesce(F.lead("place").over(in_text) - F.col("place"), F.lit(length + 1)) > length).alias("closes"))
+                 .where("opens OR closes"), "edges")
+    asked = edges.groupBy("low").agg(F.collect_set("first").alias("firsts"))
+    around = kept(asked.join(texts.withColumnRenamed("doc_id", "low"), "low").select("low", "text", "firsts")
+                  .mapInPandas(surroundings, f"low {id_type}, first int, before string, after string").dropDuplicates(["low", "first"]), "around")
+    edge = F.struct("place", "opens", "closes", F.when(F.col("opens"), F.col("before")).alias("before"), F.when(F.col("closes"), F.col("after")).alias("after"))
+    return edges.join(around, ["low", "first"]).groupBy("doc_id").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+
+
+def without_repeated_passages(documents: DataFrame, *, least_sentences: int = LEAST_SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents (doc_id, text) with every repeated passage but its first removed from text; all other columns stay.
+
+    A passage has at least `least_words` words and `least_sentences` whole sentences, or twice as many words in
+    any part of sentences, compared without case and white space. The first one by doc_id, then by place, stays.
+    Texts that are NULL, blank or shorter than a passage are unchanged. Rows without doc_id take no part, and
+    rows that repeat another one count once.
+    """
+    edges = repeated_edges(documents, least_words).select(F.col("doc_id").alias("_repeated_in"), F.col("edges").alias("_repeated_edges"))
+    joined = documents.join(edges, documents["doc_id"] == edges["_repeated_in"], "left")
+    return joined.withColumn("text", _without(least_sentences, least_words)("text", "_repeated_edges")).select(*documents.columns)

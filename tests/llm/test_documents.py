@@ -98,6 +98,15 @@ def test_only_first_repeated_passage_stays(spark):
     assert [text[i] for i in range(3, len(texts))] == texts[3:]
 
 
+def test_passages_pasted_into_sentences_go_whole(spark):
+    long, mixed = " ".join(_words(60, 55)), " ".join([*_words(61, 15), "end.", *_words(62, 14), "end.", *_words(63, 15)])
+    texts = [f"One {passage} two." for passage in (long, mixed)]
+    texts += [f"{_prose(5 + i)} Here {passage} there. {_prose(9 + i)}" for i, passage in enumerate((long, mixed))]
+    text = dict(repeated_spans.without_repeated_passages(_table(spark, texts)).select("doc_id", "text").collect())
+    assert [text[i] for i in range(2)] == texts[:2]
+    assert [text[2 + i] for i in range(2)] == [f"{_prose(5 + i)} Here there. {_prose(9 + i)}" for i in range(2)]
+
+
 def test_personal_data_keeps_exact_forms(spark):
     texts = ["mail ann@example.test now", "ip 10.0.0.1, not 999.1.1.1", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",
              "call +44 20 7946 0000.", "a@b.cd_e@f.gh", *ODD]
