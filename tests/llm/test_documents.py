@@ -107,6 +107,13 @@ def test_passages_pasted_into_sentences_go_whole(spark):
     assert [text[2 + i] for i in range(2)] == [f"{_prose(5 + i)} Here there. {_prose(9 + i)}" for i in range(2)]
 
 
+def test_short_sentences_at_the_end_of_a_passage_go_too(spark):
+    passage = _prose(70, 3) + " Ka ne. To ri. Mu."
+    texts = [f"{_prose(1)} {passage} {_prose(2)}", f"{_prose(3)} {passage} {_prose(4)}"]
+    text = dict(repeated_spans.without_repeated_passages(_table(spark, texts)).select("doc_id", "text").collect())
+    assert text == {0: texts[0], 1: f"{_prose(3)} {_prose(4)}"}
+
+
 def test_personal_data_keeps_exact_forms(spark):
     texts = ["mail ann@example.test now", "ip 10.0.0.1, not 999.1.1.1", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",
              "call +44 20 7946 0000.", "a@b.cd_e@f.gh", *ODD]
