@@ -1,9 +1,10 @@
 """Insight generation: context, prompt, model call, reply parsing, latest insight.
 
-The work is table-driven: one context row per *scope* (``ALL`` plus one per
-country), one prompt per scope, one model reply per prompt. Each context
-list is a bounded top-k per scope (window top-k, limited per task before the
-shuffle), so no group grows with the data. The model call is the only
+The work is table-driven: each *scope* (``ALL`` plus one per country) has its
+whole risk ranking cut into numbered parts of bounded size, with one context
+row, one prompt and one model reply per part. The other lists are a bounded
+top-k per scope (window top-k, limited per task before the shuffle), so no
+prompt grows with the data. The model call is the only
 Python stage: ``mapInPandas`` over prompt rows with a caller-supplied client,
 one client per partition. Replies are stored before they are parsed, so a
 retried task never re-parses a different reply; parsing is JVM-side JSON.
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.ranking import positions_within
+
 SUMMARY_KEYS = ("anomaly_summary", "risk_explanation", "operational_insight")
 MISSING_KEY_TEXT = "—"  # shown for a summary key the reply does not contain
 ALL_SCOPE = "ALL"
@@ -35,6 +38,8 @@ ERROR_TEXTS = {k: "The model client is unavailable; insight not generated." for
 
 REPLY_SCHEMA = T.StructType([
     T.StructField("scope", T.StringType()),
+    T.StructField("part", T.IntegerType()),
+    T.StructField("parts", T.IntegerType()),
     T.StructField("execution_date", T.StringType()),
     T.StructField("model", T.StringType()),
     T.StructField("generated_at", T.TimestampNTZType()),
@@ -66,10 +71,11 @@ def _jsonable(col: str) -> Column:
 
 
 def insight_context(customer_mart: DataFrame, risk_mart: DataFrame, instruments: DataFrame,
-                    top_customers: int = 10, top_risks: int = 20) -> DataFrame:
-    """One row per scope: top customers, top risk rows, totals over all risk rows and the global top instruments.
+                    top_customers: int = 10, risks_per_part: int = 20) -> DataFrame:
+    """One row per scope and part of its risk ranking, with top customers, risk totals and global top instruments.
 
-    The totals have one entry per risk tier, so every row of the risk mart counts in a prompt of bounded size.
+    Parts are numbered from 1 and hold ``risks_per_part`` rows, the last one fewer; together they hold every row
+    of the risk mart. A scope without risk rows has one part. The totals have one entry per risk tier.
     """
     cust_cols = ["user_id", "name", "country", "account_type", "risk_profile", "total_trades",
                  "total_notional", "avg_trade_size", "net_pnl_estimate", "total_fees_paid",
@@ -80,8 +86,12 @@ def insight_context(customer_mart: DataFrame, risk_mart: DataFrame, instruments:
     ties = [F.col(c).asc_nulls_first() for c in ("user_id", "name", "country", "account_type", "risk_profile")]
     cust = _ranked_per_scope(customer_mart, [F.col("total_notional").desc_nulls_first(), *ties],
                              top_customers, cust_cols).withColumnRenamed("items", "top_customers")
-    risk = _ranked_per_scope(risk_mart, [F.col("risk_score").desc_nulls_first(), *ties],
-                             top_risks, risk_cols).withColumnRenamed("items", "risk_ranking")
+    # In ascending order, a struct puts NULL first, then the highest score.
+    order = F.struct((-F.col("risk_score")).alias("score"), "user_id", "name", "country", "account_type", "risk_profile")
+    ranked = positions_within(_scoped(risk_mart).withColumn("_order", order), ["scope"], "_order", "rank", "scope_rows")
+    part_of = lambda place: F.ceil(F.col(place) / risks_per_part).cast("int")
+    risk = ranked.groupBy("scope", part_of("rank").alias("part"), part_of("scope_rows").alias("parts")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", *[_jsonable(c) for c in risk_cols]))).alias("risk_ranking"))
     measures = ["total_risk_events", "high_severity_events", "compliance_flags", "large_position_flags",
                 "rapid_trading_flags", "concentration_risk_flags"]
     by_tier = (_scoped(risk_mart).groupBy("scope", "risk_tier")
@@ -95,6 +105,8 @@ def insight_context(customer_mart: DataFrame, risk_mart: DataFrame, instruments:
     scopes = cust.join(risk.join(totals, "scope"), "scope", "full_outer")
     return scopes.select(
         "scope",
+        F.coalesce("part", F.lit(1)).alias("part"),
+        F.coalesce("parts", F.lit(1)).alias("parts"),
         F.coalesce("top_customers", F.array()).alias("top_customers"),
         F.coalesce("risk_ranking", F.array()).alias("risk_ranking"),
         F.coalesce("risk_totals", F.array()).alias("risk_totals"),
@@ -105,18 +117,18 @@ def insight_context(customer_mart: DataFrame, risk_mart: DataFrame, instruments:
 # ---------------------------------------------------------------- prompt
 PROMPT_HEADER = (
     "You are a trading surveillance analyst. Using only the JSON data below, which lists the "
-    "top customers by traded notional, the customers with the highest risk scores, totals over all "
-    "customers at risk by tier and the most traded instruments, write three short summaries. Reply with one JSON object with exactly "
+    "top customers by traded notional, one of several parts of the ranking of all customers at risk, totals "
+    "over all of them by tier and the most traded instruments, write three short summaries. Reply with one JSON object with exactly "
     "the string keys anomaly_summary (unusual activity), risk_explanation (why the risk ranking "
     "looks as it does) and operational_insight (what operations should do next).\n\nDATA:\n"
 )
 
 
 def insight_prompt(context: DataFrame) -> DataFrame:
-    """One prompt per scope: the context as JSON (NULL fields kept) inside the instructions."""
-    data = F.to_json(F.struct("top_customers", "risk_ranking", "risk_totals", "top_instruments"),
+    """One prompt per scope and part: the context as JSON (NULL fields kept) inside the instructions."""
+    data = F.to_json(F.struct("part", "parts", "top_customers", "risk_ranking", "risk_totals", "top_instruments"),
                      {"ignoreNullFields": "false"})
-    return context.select("scope", data.alias("context_json"),
+    return context.select("scope", "part", "parts", data.alias("context_json"),
                           F.concat(F.lit(PROMPT_HEADER), data).alias("prompt"))
 
 
@@ -140,7 +152,7 @@ class ModelSettings:
 def _mock_replies(prompts: DataFrame, model: str, texts: dict[str, str], execution_date: str | None) -> DataFrame:
     reply = F.to_json(F.struct(*[F.lit(texts[k]).alias(k) for k in SUMMARY_KEYS]))
     return prompts.select(
-        "scope", F.lit(execution_date).cast("string").alias("execution_date"), F.lit(model).alias("model"),
+        "scope", "part", "parts", F.lit(execution_date).cast("string").alias("execution_date"), F.lit(model).alias("model"),
         F.localtimestamp().alias("generated_at"), F.lit(None).cast("int").alias("prompt_tokens"),
         F.lit(None).cast("int").alias("completion_tokens"), reply.alias("reply"))
 
@@ -154,7 +166,7 @@ def generate_replies(prompts: DataFrame, client_factory: Callable[[], InsightCli
     with ``client_available=False`` (the client library cannot be loaded) the
     fixed ``error`` texts; both are plain column literals with no Python
     worker. With a factory, the prompts are spread over ``concurrency``
-    partitions by scope; each partition builds one client and calls it once
+    partitions by scope and part; each partition builds one client and calls it once
     per prompt, so at most ``concurrency`` calls run at a time. Call errors
     propagate and fail the task; store the replies before parsing them, so a
     later action does not call the model again.
@@ -168,9 +180,10 @@ def generate_replies(prompts: DataFrame, client_factory: Callable[[], InsightCli
         client = client_factory()
         for pdf in batches:
             out = []
-            for scope, prompt in zip(pdf["scope"], pdf["prompt"]):
+            for scope, part, parts, prompt in zip(pdf["scope"], pdf["part"], pdf["parts"], pdf["prompt"]):
                 r = client.complete(prompt, settings.temperature, settings.max_tokens)
-                out.append({"scope": scope, "execution_date": execution_date, "model": r.get("model"),
+                out.append({"scope": scope, "part": part, "parts": parts,
+                            "execution_date": execution_date, "model": r.get("model"),
                             "generated_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
                             "prompt_tokens": r.get("prompt_tokens"),
                             "completion_tokens": r.get("completion_tokens"), "reply": r.get("text")})
@@ -179,7 +192,7 @@ def generate_replies(prompts: DataFrame, client_factory: Callable[[], InsightCli
             frame["completion_tokens"] = frame["completion_tokens"].astype("Int32")
             yield frame
 
-    spread = prompts.select("scope", "prompt").repartition(concurrency, "scope")
+    spread = prompts.select("scope", "part", "parts", "prompt").repartition(concurrency, "scope", "part")
     return spread.mapInPandas(call, REPLY_SCHEMA)
 
 
@@ -217,12 +230,18 @@ def _as_written(text: Column, key: str, value: Column) -> Column:
 
 
 def latest_insights(parsed: DataFrame) -> DataFrame:
-    """Newest usable insight per scope (ties to the larger reply_id); execution_date filters nothing."""
+    """Newest usable insight per scope (ties to the larger reply_id); execution_date filters nothing.
+
+    Replies with a ``part`` give one per part, for as many parts as the scope's newest reply counts.
+    """
     cols = ["reply_id", "execution_date", "model", "generated_at", *SUMMARY_KEYS]
-    best = (parsed.where(F.col("parse_status") == "ok")
-            .groupBy("scope")
-            .agg(F.max_by(F.struct(*cols), F.struct("generated_at", "reply_id")).alias("v")))
-    return best.select("scope", *[F.col(f"v.{c}").alias(c) for c in cols])
+    usable, newest, keys = parsed.where(F.col("parse_status") == "ok"), F.struct("generated_at", "reply_id"), ["scope"]
+    if "part" in parsed.columns:
+        usable = usable.withColumns({c: F.coalesce(c, F.lit(1)) for c in ("part", "parts")})
+        current = usable.groupBy("scope").agg(F.max_by("parts", newest).alias("current"))
+        usable, keys = usable.join(current, "scope").where("part <= current"), ["scope", "part"]
+    best = usable.groupBy(*keys).agg(F.max_by(F.struct(*cols), newest).alias("v"))
+    return best.select(*keys, *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
 def token_usage(replies: DataFrame) -> DataFrame:
@@ -256,7 +275,7 @@ def keep_insights(spark, parsed: DataFrame, table_dir: str) -> DataFrame:
 
     write_next_version(spark, table_dir, parsed)
     paths = [version_path(table_dir, v) for v in list_versions(spark, table_dir)]
-    return spark.read.parquet(*paths)
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
 def reply_json(texts: dict[str, str | None]) -> str:

@@ -500,5 +500,5 @@ def join_risk_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insight_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per scope (ALL and each country): top customers, top risk rows, top instruments."""
+    """Per scope (ALL and each country) and part of its risk ranking: top customers, risk rows, top instruments."""
     return _context(spark, data_dir)

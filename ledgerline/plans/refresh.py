@@ -43,7 +43,7 @@ def replay_replies(prompts: DataFrame, stored: DataFrame, execution_date: str |
               .agg(F.max_by(F.struct("model", "prompt_tokens", "completion_tokens", "reply"),
                             F.struct("generated_at", "reply_id")).alias("r")))
     return prompts.join(newest, "scope", "left").select(
-        "scope", F.lit(execution_date).cast("string").alias("execution_date"),
+        "scope", "part", "parts", F.lit(execution_date).cast("string").alias("execution_date"),
         F.coalesce(F.col("r.model"), F.lit("mock")).alias("model"), F.localtimestamp().alias("generated_at"),
         F.col("r.prompt_tokens").alias("prompt_tokens"), F.col("r.completion_tokens").alias("completion_tokens"),
         F.col("r.reply").alias("reply"))

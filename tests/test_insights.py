@@ -90,6 +90,27 @@ def test_context_lists_are_bounded_per_scope(spark, odd_dir):
     assert "ALL" in {r["scope"] for r in ctx.collect()}
 
 
+def test_prompts_send_every_risk_row_once_per_scope(spark, small_dir):
+    risk = jobs.mart_risk_signals(spark, small_dir)
+    prompts = jobs.insight_prompt(spark, small_dir).where("scope = 'ALL'").orderBy("part").collect()
+    data = [json.loads(row["context_json"]) for row in prompts]
+    sent = [row for one in data for row in one["risk_ranking"]]
+    assert len(prompts) > 1 and [one["part"] for one in data] == list(range(1, data[0]["parts"] + 1))
+    assert [row["rank"] for row in sent] == list(range(1, risk.count() + 1))
+    assert sorted(row["user_id"] for row in sent) == sorted(row["user_id"] for row in risk.collect())
+    scores = [float(row["risk_score"]) for row in sent]
+    assert scores == sorted(scores, reverse=True)
+
+
+def test_latest_gives_each_part_of_the_newest_run(spark):
+    ok = '{"anomaly_summary": "a", "risk_explanation": "r", "operational_insight": "o"}'
+    rows = [(i, "ALL", part, parts, None, "m", dt.datetime(2026, 1, day), 1, 1, ok)
+            for i, (day, part, parts) in enumerate([(1, 1, 3), (1, 2, 3), (1, 3, 3), (2, 1, 2), (2, 2, 2)])]
+    replies = spark.createDataFrame(rows, REPLY_COLUMNS.replace("scope string", "scope string, part int, parts int"))
+    latest = insights.latest_insights(insights.parse_replies(replies))
+    assert {row["part"]: row["reply_id"] for row in latest.collect()} == {1: 3, 2: 4}
+
+
 def test_prompt_keeps_null_fields_and_sends_decimals_as_text(spark, odd_dir):
     prompts = jobs.insight_prompt(spark, odd_dir).where("scope = 'ALL'").first()
     data = json.loads(prompts["context_json"])
