@@ -15,12 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ledgerline.llm.text import bounded_sample
-
 FEATURES = 2048
 BITS = 15
 UNKNOWN = "und"
 CLOSE = 0.2
+LEAST_OF_LANGUAGE = 100
 
 
 @cache
@@ -102,17 +101,32 @@ class LanguageModel:
         return predicted(text)
 
 
+def language_sample(known: DataFrame, most: int) -> DataFrame:
+    """About `most` rows, chosen by id hash, and more where a language would have fewer than LEAST_OF_LANGUAGE.
+
+    A language with no more rows than that keeps them all.
+    """
+    sizes = known.groupBy("lang").count().toPandas()
+    share = np.maximum(most / max(sizes["count"].sum(), 1), LEAST_OF_LANGUAGE / sizes["count"])
+    if (share >= 1).all():
+        return known
+    shares = known.sparkSession.createDataFrame(list(zip(sizes["lang"].tolist(), share.tolist())), "lang string, share double")
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(2**40)) / 2**40
+    return known.join(F.broadcast(shares), "lang").where(drawn < F.col("share")).select(*known.columns)
+
+
 def fit(documents: DataFrame, *, most_documents: int = 6_000) -> LanguageModel:
     """Learn from documents (doc_id, text, lang) with a language and letters.
 
-    At most about `most_documents` of them are read, chosen by id hash. Without any, every text is `und`.
+    About `most_documents` of them are read, chosen by id hash, and more of rare languages, so that none is lost.
+    Without any, every text is `und`.
     """
     @pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([letter_features(text).astype(np.float16).tobytes() for text in texts])
 
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", "lang")
-    rows = bounded_sample(known, "doc_id", most_documents).select("lang", features("text").alias("features")).toPandas()
+    rows = language_sample(known, most_documents).select("lang", features("text").alias("features")).toPandas()
     found = np.frombuffer(b"".join(rows.pop("features")), dtype=np.float16).reshape(-1, FEATURES)
     lettered = found.any(axis=1)
     index, languages = pd.factorize(rows["lang"][lettered], sort=True)

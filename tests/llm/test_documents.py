@@ -186,6 +186,14 @@ def test_language_of_held_out_texts(spark):
     assert language_id.fit(documents.where("doc_id > 90")).languages == []
 
 
+def test_rare_language_is_learned_from_a_large_table(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "IF(id < 3, 'zuzu wywy', 'bada kala') AS text", "IF(id < 3, 'rare', 'common') AS lang")
+    model = language_id.fit(rows, most_documents=200)
+    assert model.languages == ["common", "rare"]
+    sample = dict(language_id.language_sample(rows, 200).groupBy("lang").count().collect())
+    assert sample["rare"] == 3 and 120 < sample["common"] < 300
+
+
 def test_language_model_counts_and_beats_single_words(spark, monkeypatch):
     monkeypatch.setattr(interpolated_lm, "COMMON_WORD", 0.002)
     monkeypatch.setattr(interpolated_lm, "COMMON_PAIR", 0.01)
