@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    interpolated_lm, language_id, near_duplicates, packing, partition_search, personal_data, pieces,
-    repeated_spans, toxicity, tree_search, vectors,
+    alignment, interpolated_lm, language_id, licenses, manifest, near_duplicates, packing, partition_search,
+    personal_data, pieces, repeated_spans, toxicity, tree_search, vectors,
 )
 from ledgerline.llm.text import id_remainder
 from ledgerline.sources.tables import read_table
@@ -100,3 +100,40 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = interpolated_lm.fit(documents.where(~held_out))
     return interpolated_lm.score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+
+def record_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root over all documents by source, and whether each document's proof leads there.
+
+    Half of the documents are checked as if their line breaks had been lost, which their proofs must show.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    columns = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(id_remainder(F.col("doc_id"), 2) == 0, manifest.record_digest(*columns, F.replace("text", F.lit("\n"), F.lit(""))))
+    leaves = documents.select("doc_id", "source", manifest.record_digest(*columns, F.col("text")).alias("leaf"), altered.alias("altered"))
+    proved = manifest.manifest(leaves, group="source", order="doc_id", leaf="leaf", keep=["doc_id", "altered"])
+    found = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")).cast("binary"), 256).alias("proof_sha256"),
+                          manifest.folded(F.coalesce("altered", "leaf"), F.col("proof")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document, with the places of four exact phrases and the confidence of the best notice."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"), LICENSE_PHRASES)
+    exact, labels = F.col("phrases.label"), F.concat("phrases.label", "detections.label")
+    confidence = F.greatest(F.array_max("detections.confidence"), F.when(F.size("phrases") > 0, 0.7), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"), F.array_join(F.array_sort(F.array_distinct(exact)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("labels"), confidence.alias("score"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and a SentencePiece model line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", *alignment.NUMBERS, digest.alias("groups_sha256"))
