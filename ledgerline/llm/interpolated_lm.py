@@ -4,218 +4,216 @@ The chance of a word after another one mixes three estimates: how often it follo
 occurs at all, and an even chance. The mixture depends on how frequent the word before is, in buckets, and is
 learned by expectation-maximisation from counts with the scored occurrence itself deleted.
 
-Every word and every pair is counted. Words below a small share of all tokens stand for one class in pairs, and a
-rare word's own chance follows from its exact count. Words and pairs above a fixed share are few by definition,
-so each task holds their counts; the counts of all others are joined, and none of these is frequent enough to
-overload a task.
+Every word and every pair of words has its own count. A task reads a slice of documents and asks for each distinct
+key of the slice once, and tells how often its training texts hold it. Keys are dealt into ranges; a range adds up
+what all slices tell and answers each of them. So a frequent word costs one key for each slice, and no task holds
+more than its slice or its range.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.llm.storage import kept
 from ledgerline.llm.text import byte_words, mixed, word_hashes
 
-COMMON_WORD = 2e-6
-COMMON_PAIR = 1e-6
-BUCKETS = 40
+BUCKETS = 48
 ADDED = 0.1
-#: Stands for the end of a text, before its first word and after its last one.
-END = word_hashes([b""])[0]
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """Counts that every task holds, mixture weights by context bucket, and where all counts are stored.
-
-    `words` are the sorted hashes of common words with their `counts`; one more count at the end is that of all
-    rare words. `pairs` and `pair_counts` are the common pairs. `stored` has a row (key, n) for every other count.
-    """
-
-    tokens: int
-    distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-    weights: np.ndarray
-    stored: DataFrame | None
-
-
-def _token_hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, each text followed by END, and the number of tokens of each text."""
-    found = [byte_words(text) for text in texts]
-    sizes = np.array([len(words) + 1 for words in found], dtype=np.int64)
-    hashes = np.full(sizes.sum(), END)
-    last = np.zeros(len(hashes), dtype=bool)
-    last[np.cumsum(sizes) - 1] = True
-    hashes[~last] = word_hashes([word for words in found for word in words])
-    return hashes, sizes
-
-
-def _classes(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Place of each word among the common ones; rare words get the place after the last."""
-    place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    return np.where(words[place] == hashes, place, len(words))
-
-
-def _pair_keys(classes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A key for each token and the one before it. Texts follow each other, so a first word comes after an end."""
-    end = _classes(np.array([END]), words)
-    return np.concatenate([end, classes[:-1]]) * (len(words) + 1) + classes
-
-
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), 2000):
-            yield batch.iloc[at:at + 2000]
-
-
-def _counted(values: np.ndarray) -> pd.DataFrame:
-    keys, n = np.unique(values, return_counts=True)
-    return pd.DataFrame({"key": keys.view(np.int64), "n": n})
+#: Keys that a range holds on average.
+RANGE_KEYS = 4_000_000
+#: Hashed estimates are told apart in half powers of two down to this one.
+LEAST = 2.0**-40
 
 
 def mixture_weights(cells: pd.DataFrame, rounds: int = 60) -> np.ndarray:
     """Weights of the pair, word and even estimates for each bucket (rows), by expectation-maximisation.
 
-    `cells` counts (n) held-out tokens by bucket and their three estimates (pair, word, even).
+    `cells` counts (n) held-out tokens by bucket and their three estimates (pair, word, even). Bucket 0 is that of
+    words never seen before another one. It has no pairs, so it shares as all tokens together do without them.
     """
     weights = np.tile([0.4, 0.5, 0.1], (BUCKETS, 1))
-    for bucket, rows in cells.groupby("bucket"):
+
+    def learned(rows: pd.DataFrame, share: np.ndarray) -> np.ndarray:
         chances, n = rows[["pair", "word", "even"]].to_numpy(float), rows["n"].to_numpy(float)
-        share = weights[bucket]
         for _ in range(rounds):
             parts = chances * share
-            share = (parts / parts.sum(axis=1, keepdims=True) * n[:, None]).sum(axis=0) + 1e-3
+            share = (parts / parts.sum(axis=1, keepdims=True) * n[:, None]).sum(axis=0) + 1e-3 * (share > 0)
             share /= share.sum()
-        weights[bucket] = share
+        return share
+
+    for bucket, rows in cells.groupby("bucket"):
+        weights[bucket] = learned(rows, weights[bucket])
+    weights[0] = learned(cells, np.array([0, 0.8, 0.2])) if len(cells) else (0, 0, 1)
     return weights
 
 
-def fit(documents: DataFrame) -> LanguageModel:
-    """Count all words and pairs of documents (text) and learn the mixture; NULL texts are empty ones."""
-    texts = documents.select("text")
+def buckets(counts: np.ndarray) -> np.ndarray:
+    """Buckets of how often words occur: 0 for never, then one for each power of two."""
+    return np.where(counts > 0, 1 + np.log2(np.maximum(counts, 1)).astype(np.int64), 0).clip(max=BUCKETS - 1)
 
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _slices(batches):
-            yield _counted(_token_hashes(part["text"])[0])
 
-    every = kept(texts.mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word_counts")
-    tokens, distinct = every.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = every.where(F.col("n") >= COMMON_WORD * tokens).toPandas()
-    hashes = common["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    words = hashes[order] if len(order) else np.array([END])
-    counts = common["n"].to_numpy(np.int64)[order] if len(order) else np.zeros(1, dtype=np.int64)
-    counts = np.append(counts, tokens - counts.sum())
+def halved_powers(chances: np.ndarray) -> np.ndarray:
+    """Chances rounded to half powers of two, as whole numbers; very small ones count as none."""
+    return np.rint(2 * np.log2(np.maximum(chances, LEAST))).astype(np.int64)
 
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _slices(batches):
-            yield _counted(_pair_keys(_classes(_token_hashes(part["text"])[0], words), words))
 
-    pairs = kept(texts.mapInPandas(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "pair_counts")
-    large = pairs.where(F.col("n") >= COMMON_PAIR * tokens).toPandas().sort_values("key")
+class Slice:
+    """The tokens of some documents, as places in a list of distinct words. Place 0 is the end of a text.
 
-    def held_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            before, word = np.divmod(part["key"].to_numpy(), len(words) + 1)
-            pair = (part["n"].to_numpy() - 1) / np.maximum(counts[before] - 1, 1)
-            single = np.maximum(counts[word] - 1, 0) / max(tokens - 1, 1)
-            cells = pd.DataFrame({"bucket": _buckets(counts[before]), "n": part["n"],
-                                  "pair": np.rint(2 * np.log2(np.maximum(pair, 2.0**-40))), "word": np.rint(2 * np.log2(np.maximum(single, 2.0**-40)))})
-            yield cells.groupby(["bucket", "pair", "word"], as_index=False)["n"].sum()
+    `words` and `pairs` are the sorted distinct keys of words and of a word with the one before. `word` and `pair`
+    tell each token's place among them. A text's first word follows an end.
+    """
 
-    cells = (pairs.mapInPandas(held_out, "bucket int, pair int, word int, n long").groupBy("bucket", "pair", "word")
-             .agg(F.sum("n").alias("n")).toPandas())
-    for column in ("pair", "word"):
-        cells[column] = np.where(cells[column] <= -80, 0.0, 2.0 ** (cells[column] / 2))
-    cells["even"] = 1 / (len(words) + 1)
-    rare = every.where(F.col("n") < COMMON_WORD * tokens)
-    stored = kept(rare.union(pairs.where(F.col("n") < COMMON_PAIR * tokens).select(_stored_key("key"), "n")), "counts")
-    return LanguageModel(tokens, distinct, words, counts, large["key"].to_numpy(np.int64), large["n"].to_numpy(np.int64), mixture_weights(cells), stored)
+    def __init__(self, codes: np.ndarray, hashes: np.ndarray):
+        order = np.argsort(hashes)
+        self.words = hashes[order]
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        self.word = rank[codes]
+        self.before = np.concatenate([rank[:1], self.word[:-1]])
+        local, self.pair = np.unique(self.before * len(order) + self.word, return_inverse=True)
+        before, word = np.divmod(local, len(order))
+        keys = mixed(self.words[before] * np.uint64(0xD6E8FEB86659FD93) + mixed(self.words[word]))
+        order = np.argsort(keys)
+        self.pairs = keys[order]
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        self.pair = rank[self.pair]
+
+
+def _slices(batches: Iterator[pd.DataFrame], slice_chars: int) -> Iterator[pd.DataFrame]:
+    """Documents dealt into slices, a row for each."""
+    number = TaskContext.get().partitionId() << 32
+    names, learned, tokens, size = [], [], [], 0
+    places: dict[bytes, int] = defaultdict(count(1).__next__)
+
+    def ended() -> pd.DataFrame:
+        hashes = np.concatenate([word_hashes([b""]), word_hashes(list(places))])
+        sizes = np.array(list(map(len, tokens)))
+        return pd.DataFrame({"slice": [number], "names": [names], "learned": [np.array(learned)], "sizes": [sizes], "trained": [int(sizes[np.array(learned)].sum())],
+                             "codes": [zlib.compress(np.concatenate(tokens).astype("<u4").tobytes(), 1)], "hashes": [hashes.tobytes()]})
 
+    for batch in batches:
+        for name, text, training in zip(batch["doc_id"], batch["text"], batch["learned"]):
+            words = byte_words(text)
+            names.append(name)
+            learned.append(bool(training))
+            tokens.append(np.fromiter(map(places.__getitem__, words), dtype=np.uint32, count=len(words)))
+            tokens[-1] = np.append(tokens[-1], np.uint32(0))
+            size += len(text or "")
+            if size >= slice_chars:
+                yield ended()
+                number, names, learned, tokens, size = number + 1, [], [], [], 0
+                places = defaultdict(count(1).__next__)
+    if names:
+        yield ended()
 
-def _buckets(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(np.maximum(counts, 1)), BUCKETS - 1).astype(np.int32)
 
+def _opened(row) -> tuple[Slice, np.ndarray]:
+    """A stored slice, and which of its tokens are those of training texts."""
+    codes = np.frombuffer(zlib.decompress(row.codes), dtype="<u4").astype(np.int64)
+    return Slice(codes, np.frombuffer(row.hashes, dtype=np.uint64)), np.repeat(row.learned, row.sizes)
 
-def _stored_key(pair: str):
-    """Pairs are stored beside word hashes, under a hash of their own."""
-    return F.xxhash64(pair, F.lit("pair"))
 
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document (doc_id, text): n_tokens, n_known, base_score and score, both log10 probabilities.
 
-    Tokens are words and one end. n_known counts those the model has seen. base_score takes each token alone, with
-    0.1 added to its count; score is the interpolated model's. A text that is NULL or blank is just an end. Rows
-    that repeat a doc_id are scored as one text, and rows without doc_id share one result.
+def _asked(batches: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFrame]:
+    """For each slice and range of keys: the keys, and how often the slice's training texts hold them."""
+    for batch in batches:
+        for row in batch.itertuples():
+            part, training = _opened(row)
+            for kind, keys, token in (("word", part.words, part.word), ("pair", part.pairs, part.pair)):
+                n = np.bincount(token[training], minlength=len(keys)).astype("<u4")
+                found, starts = np.unique(_range_of(keys, ranges), return_index=True)
+                ends = [*starts[1:], len(keys)]
+                # Neighbouring keys differ in their low bytes only, so bytes of equal rank stand together.
+                yield pd.DataFrame({"kind": kind, "range": found, "asker": row.slice, "keys": [
+                    np.diff(keys[low:high], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes() for low, high in zip(starts, ends)],
+                    "n": [n[low:high].view(np.uint8).reshape(-1, 4).T.tobytes() for low, high in zip(starts, ends)]})
+
+
+def _bytes_joined(planes: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _answered(asked: pd.DataFrame) -> pd.DataFrame:
+    """The sum over all slices for each key that a slice asked for, and how many keys the training texts hold."""
+    keys = [np.cumsum(_bytes_joined(planes, "<u8"), dtype=np.uint64) for planes in asked["keys"]]
+    every, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(place, np.concatenate([_bytes_joined(planes, "<u4") for planes in asked["n"]]), minlength=len(every)).astype("<u8")
+    parts = np.split(total[place], np.cumsum(list(map(len, keys)))[:-1])
+    return pd.DataFrame({"kind": asked["kind"], "range": asked["range"], "asker": asked["asker"], "totals": [
+        zlib.compress(part.view(np.uint8).reshape(-1, 8).T.tobytes(), 1) for part in parts], "distinct": [int((total > 0).sum())] + [0] * (len(asked) - 1)})
+
+
+def _with_counts(row, answers: pd.DataFrame) -> tuple[Slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A slice with its training tokens, and the counts of each token's pair, word before and word."""
+    part, training = _opened(row)
+    answers = answers.sort_values("range")
+    words, pairs = (np.concatenate([_bytes_joined(zlib.decompress(totals), "<u8") for totals in answers.loc[answers["kind"] == kind, "totals"]]).astype(np.int64)
+                    for kind in ("word", "pair"))
+    return part, training, pairs[part.pair], words[part.before], words[part.word]
+
+
+def score_texts(documents: DataFrame, learned: Column, *, slice_chars: int = 12_000_000) -> DataFrame:
+    """Probabilities of the texts of documents (doc_id, text) under a model of those rows where `learned` is true.
+
+    Tokens are words, split at ASCII white space with A-Z lower-cased, and one end for each text. Returns for every
+    row, repeated ones included: doc_id, n_tokens, n_known (tokens that the learned texts hold), train_tokens (all
+    tokens of those texts), base_score and score, both log10 probabilities. base_score takes each token alone, with
+    0.1 added to its count; score is the interpolated model's. A text that is NULL or blank is just an end. Where
+    nothing is learned, both scores are 0. `slice_chars` sets how many characters a task takes at once.
     """
-    stored, model = model.stored, replace(model, stored=None)
-    words, counts, total = model.words, model.counts, max(model.tokens, 1)
-    of_count = np.log10(counts[:-1] + ADDED)
-    rare_words = model.distinct - len(words)
-    rare_base = -np.log10(counts[-1] + ADDED * (rare_words + 1))
-
-    def looked_up(part: pd.DataFrame) -> tuple[np.ndarray, ...]:
-        hashes, sizes = _token_hashes(part["text"])
-        classes = _classes(hashes, words)
-        keys = _pair_keys(classes, words)
-        before = keys // (len(words) + 1)
-        share = model.weights[_buckets(counts[before])]
-        rest = share[:, 1] * counts[classes] / total + share[:, 2] / (len(words) + 1)
-        scale = share[:, 0] / np.maximum(counts[before], 1)
-        place = np.minimum(np.searchsorted(model.pairs, keys), max(len(model.pairs) - 1, 0))
-        known = model.pairs[place] == keys if len(model.pairs) else np.zeros(len(keys), dtype=bool)
-        return hashes, sizes, classes, keys, rest, scale, place, known
-
-    def here(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _slices(batches):
-            _, sizes, classes, _, rest, scale, place, known = looked_up(part)
-            common = classes < len(words)
-            chance = np.where(known, np.log10(rest + scale * (model.pair_counts[place] if len(model.pairs) else 0)), 0.0)
-            sums = np.stack([np.where(common, of_count[np.minimum(classes, len(words) - 1)], 0), chance + np.where(common, 0, rare_base)], axis=1)
-            starts = np.cumsum(sizes) - sizes
-            totals = np.add.reduceat(sums, starts)
-            yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": sizes, "n_known": np.add.reduceat((common & (counts[np.minimum(classes, len(words) - 1)] > 0)).astype(np.int64), starts),
-                                "alone": totals[:, 0], "chance": totals[:, 1]})
-
-    def elsewhere(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _slices(batches):
-            hashes, sizes, classes, keys, rest, scale, _, known = looked_up(part)
-            names = np.repeat(part["doc_id"].to_numpy(), sizes)
-            rare = classes == len(words)
-            yield pd.DataFrame({"doc_id": names[rare], "word": hashes[rare].view(np.int64)})
-            yield pd.DataFrame({"doc_id": names[~known], "pair": keys[~known], "rest": rest[~known].astype(np.float32), "scale": scale[~known].astype(np.float32)})
-
-    texts = documents.select("doc_id", "text")
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    sums = texts.mapInPandas(here, f"doc_id {id_type}, n_tokens long, n_known long, alone double, chance double")
-    asked = (texts.mapInPandas(_with_all_columns(elsewhere), f"doc_id {id_type}, word long, pair long, rest float, scale float")
-             .select("doc_id", F.coalesce("word", _stored_key("pair")).alias("key"), "rest", "scale"))
-    n = F.coalesce("n", F.lit(0))
-    single = F.log10(n + F.lit(ADDED))
-    answered = asked.join(stored, "key", "left").select(
-        "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("rest").isNull() & (n > 0), 1).otherwise(0).cast("long").alias("n_known"),
-        F.when(F.col("rest").isNull(), single).otherwise(0.0).alias("alone"),
-        F.when(F.col("rest").isNull(), single).otherwise(F.log10(F.col("rest") + F.col("scale") * n)).alias("chance"))
-    even = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
-    return (sums.union(answered).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "alone", "chance")])
-            .select("doc_id", "n_tokens", "n_known", (F.col("alone") - F.col("n_tokens") * even).alias("base_score"), F.col("chance").alias("score")))
-
-
-def _with_all_columns(rows):
-    """Fill the columns that a kind of row doesn't have with NULL."""
-    def filled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in rows(batches):
-            yield pd.DataFrame({"doc_id": frame["doc_id"]} | {
-                column: frame[column] if column in frame else pd.array([None] * len(frame), dtype=kind)
-                for column, kind in (("word", "Int64"), ("pair", "Int64"), ("rest", "Float32"), ("scale", "Float32"))})
-    return filled
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
+    slices = kept(texts.mapInPandas(lambda batches: _slices(batches, slice_chars), (
+        "slice long, names array<string>, learned array<boolean>, sizes array<long>, trained long, codes binary, hashes binary")), "token_slices")
+    tokens, every = slices.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
+    ranges = 1 + every // RANGE_KEYS
+    asked = slices.mapInPandas(lambda batches: _asked(batches, ranges), "kind string, range long, asker long, keys binary, n binary")
+    answers = kept(asked.groupBy("kind", "range").applyInPandas(_answered, "kind string, range long, asker long, totals binary, distinct long"), "token_counts")
+    distinct = answers.where("kind = 'word'").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    even = 1 / (distinct + 1)
+    with_answers = slices.groupBy("slice").cogroup(answers.select("kind", "range", "asker", "totals").groupBy("asker"))
+
+    def held_out(slices: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        _, training, pair, before, word = _with_counts(next(slices.itertuples()), answers)
+        pair, before, word = pair[training], before[training], word[training]
+        cells = pd.DataFrame({"bucket": buckets(before), "pair": halved_powers((pair - 1) / np.maximum(before - 1, 1)),
+                              "word": halved_powers((word - 1) / max(tokens - 1, 1))})
+        return cells.value_counts().rename("n").reset_index()
+
+    cells = (with_answers.applyInPandas(held_out, "bucket long, pair long, word long, n long")
+             .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
+    weights = mixture_weights(_estimates(cells, even))
+
+    def scored(slices: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row = next(slices.itertuples())
+        _, _, pair, before, word = _with_counts(row, answers)
+        share = weights[buckets(before)]
+        chance = share[:, 0] * pair / np.maximum(before, 1) + share[:, 1] * word / max(tokens, 1) + share[:, 2] * even
+        alone = np.log10(word + ADDED) - np.log10(tokens + ADDED * (distinct + 1))
+        starts = np.cumsum(row.sizes) - row.sizes
+        return pd.DataFrame({"doc_id": row.names, "n_tokens": row.sizes, "n_known": np.add.reduceat((word > 0).astype(np.int64), starts), "train_tokens": tokens,
+                             "base_score": np.add.reduceat(alone, starts), "score": np.add.reduceat(np.log10(chance), starts)})
+
+    found = with_answers.applyInPandas(scored, "doc_id string, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return found.withColumn("doc_id", F.col("doc_id").cast(id_type))
+
+
+def _estimates(cells: pd.DataFrame, even: float) -> pd.DataFrame:
+    """Cells with half powers of two as chances again."""
+    lowest = halved_powers(np.zeros(1))[0]
+    chances = {column: np.where(cells[column] <= lowest, 0.0, 2.0 ** (cells[column] / 2)) for column in ("pair", "word")}
+    return cells.assign(**chances, even=even)

@@ -150,14 +150,15 @@ def _pieces(names: pd.Series, encoded: list[bytes], window: int, first_sequence:
         "doc_tokens": sizes[document], "sequence_id": first_sequence + sequence, "offset": low - sequence * window})
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, *, window: int = 4096) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, *, window: int = 4096, keep_words: bool = True) -> DataFrame:
     """Pack every row of documents (doc_id, text) into sequences of at most `window` tokens.
 
     `tokenizer_path` names a tokenizers JSON file that every executor can read. Each text's ids, without special
     tokens, are followed by `end_id`; NULL and empty texts are just that id. Returns a row for each piece: doc_id, start (ids of its document
     before it), length, ids (little-endian unsigned 32-bit numbers), doc_tokens, sequence_id and offset (its place
     in the sequence). Pieces of a sequence leave no gap. Sequences are full but for the last one of each shard.
-    Repeated rows are packed as often as they occur.
+    Repeated rows are packed as often as they occur. With `keep_words`, a Python worker keeps the words it has encoded
+    for its next tasks, up to about 300 MB; without, it frees them after each task.
     """
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = token_encoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
@@ -182,6 +183,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, *, wi
                     yield shard()
         if tokens:
             yield shard()
+        if not keep_words:
+            token_encoder.cache_clear()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInPandas(

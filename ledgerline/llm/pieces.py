@@ -23,7 +23,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 SPACE = "▁"
 LETTER = r"[^\W\d_]"
 BASE = np.uint64(0x9E3779B97F4A7C15)
-MOST_CACHED = 400_000
+MOST_CACHED = 250_000
+PAIR_BITS = 21
+#: Longer units are cut where no piece can cross.
+LONG_UNIT = 40
 UNKNOWN_PENALTY = 10.0
 
 
@@ -53,7 +56,11 @@ class PieceCoder:
             self.bytes_of[i] = b""
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.stay_apart: dict[int, bool] = {}
+        self.inner_pairs = {piece[i:i + 2] for piece in self.id_of for i in range(len(piece) - 1)}
+        self.maybe_piece = np.zeros(2**20, dtype=bool)
+        self.maybe_piece[self.keys >> np.uint64(44)] = True
+        # Pairs of pieces looked up before, each in the place that its hash gives, and whether they stay apart.
+        self.pair_keys, self.pair_apart = np.full(2**PAIR_BITS, -1), np.zeros(2**PAIR_BITS, dtype=bool)
         self.edges: tuple[dict[int, list[tuple[str, float]]], ...] = ({}, {})
 
     def _before_mark(self) -> str:
@@ -105,11 +112,18 @@ class PieceCoder:
 
     def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbouring pieces stays as it is when its characters are merged."""
-        keys = (left * (self.unknown + 1) + right).tolist()
-        for key in set(keys).difference(self.stay_apart):
-            a, b = divmod(key, self.unknown + 1)
-            self.stay_apart[key] = self.unknown in (a, b) or self._stays(a, b)
-        return np.fromiter(map(self.stay_apart.__getitem__, keys), dtype=bool, count=len(keys))
+        keys = left * (self.unknown + 1) + right
+        place = (keys.view(np.uint64) * BASE >> np.uint64(64 - PAIR_BITS)).view(np.int64)
+        apart, missing = self.pair_apart[place], np.flatnonzero(self.pair_keys[place] != keys)
+        if len(missing):
+            new, which = np.unique(keys[missing], return_inverse=True)
+            found = np.array([self.unknown in pair or self._stays(*pair) for pair in (divmod(key, self.unknown + 1) for key in new.tolist())])
+            apart[missing] = found[which]
+            self.pair_keys[place[missing]] = keys[missing]
+            # Two new pairs may share a place; the answer kept there must be that of the key kept there.
+            kept = self.pair_keys[place[missing]] == keys[missing]
+            self.pair_apart[place[missing][kept]] = apart[missing][kept]
+        return apart
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """Piece ids of words that all have the same length; characters without a piece get the id `unknown`."""
@@ -124,14 +138,13 @@ class PieceCoder:
         for end in range(1, length + 1):
             for start in range(max(0, end - self.longest), end):
                 key = hashes[end] - hashes[start] * self.powers[end - start]
-                slot = np.searchsorted(self.keys, key)
-                slot[slot == len(self.keys)] = 0
-                known = self.keys[slot] == key
+                rows = every if end - start == 1 else np.flatnonzero(self.maybe_piece[key >> np.uint64(44)])
+                slot = np.minimum(np.searchsorted(self.keys, key[rows]), len(self.keys) - 1)
+                known = self.keys[slot] == key[rows]
                 if end - start == 1:
-                    rows, found = every, np.where(known, self.ids[slot], self.unknown)
+                    found = np.where(known, self.ids[slot], self.unknown)
                 else:
-                    rows = np.flatnonzero(known)
-                    found = self.ids[slot[rows]]
+                    rows, found = rows[known], self.ids[slot[known]]
                 total = best[start, rows] + self.scores[found]
                 better = total > best[end, rows]
                 if self.merges and start:
@@ -147,6 +160,11 @@ class PieceCoder:
         ids, ends = ways[taken].tolist(), np.cumsum(taken.sum(axis=1)).tolist()
         return [ids[low:high] for low, high in zip([0, *ends], ends)]
 
+    def _cut(self, unit: str) -> list[str]:
+        """The parts of a unit, cut wherever no piece holds the two characters next to each other."""
+        ends = [i for i in range(1, len(unit)) if unit[i - 1:i + 1] not in self.inner_pairs]
+        return [unit[low:high] for low, high in zip([0, *ends], [*ends, len(unit)])]
+
     def _learn(self, units: list[str]) -> None:
         by_length: dict[int, list[str]] = {}
         for unit in units:
@@ -170,8 +188,8 @@ class PieceCoder:
         units = [self.units.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.known) > MOST_CACHED:
             self.known, self.older = {}, self.known
-        if len(self.stay_apart) > 4 * MOST_CACHED:
-            self.stay_apart = {}
+        if any(len(text) > LONG_UNIT for found in units for text in found):
+            units = [[part for unit in found for part in (self._cut(unit) if len(unit) > LONG_UNIT else (unit,))] for found in units]
         missing = set().union(*units).difference(self.known)
         seen = missing & self.older.keys()
         self.known.update((unit, self.older[unit]) for unit in seen)

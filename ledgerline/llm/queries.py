@@ -74,9 +74,8 @@ def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others, components as whole 256ths."""
     whole = _embeddings(spark, data_dir).where(vectors.usable(F.col("vector"))).withColumn(
-        "vector", F.transform("vector", lambda x: F.floor(x * 256).cast("double")))
-    found = tree_search.largest_products(whole, whole.where("vec_id % 50 = 0"), count=5)
-    return found.withColumn("score", F.col("score").cast("long"))
+        "vector", F.transform("vector", lambda x: F.floor(x * 256).try_cast("long")))
+    return tree_search.largest_products(whole, whole.where("vec_id % 50 = 0"), count=5)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +96,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of nine tenths of them; the rest is held out to measure it."""
     documents = read_table(spark, data_dir, "documents")
     held_out = id_remainder(F.col("doc_id"), 10) == 0
-    model = interpolated_lm.fit(documents.where(~held_out))
-    return interpolated_lm.score_texts(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    found = interpolated_lm.score_texts(documents, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}

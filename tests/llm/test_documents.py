@@ -9,6 +9,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,28 +195,41 @@ def test_rare_language_is_learned_from_a_large_table(spark):
     assert sample["rare"] == 3 and 120 < sample["common"] < 300
 
 
-def test_language_model_counts_and_beats_single_words(spark, monkeypatch):
-    monkeypatch.setattr(interpolated_lm, "COMMON_WORD", 0.002)
-    monkeypatch.setattr(interpolated_lm, "COMMON_PAIR", 0.01)
+@pytest.mark.parametrize("chars", [2000, 10**7])
+def test_language_model_equals_plain_counts(spark, monkeypatch, chars):
+    monkeypatch.setattr(interpolated_lm, "RANGE_KEYS", 500)
     cycle = _words(7, 40)
-    texts = [" ".join(cycle[(i + j) % 40] for j in range(60)) for i in range(30)] + ODD
-    documents = _table(spark, texts)
-    model = interpolated_lm.fit(documents.where("doc_id % 3 != 0"))
-    found = interpolated_lm.score_texts(documents, model).toPandas().set_index("doc_id").sort_index()
+    texts = [" ".join(cycle[(i + j) % 40] for j in range(60)) for i in range(30)] + ODD + ["never seen words"]
+    found = interpolated_lm.score_texts(_table(spark, texts), F.col("doc_id") % 3 != 0, slice_chars=chars).toPandas().set_index("doc_id").sort_index()
     words = [re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()) + ["\0"] for text in texts]
-    counts = Counter(word for i, one in enumerate(words) if i % 3 for word in one)
-    total, kinds = sum(counts.values()), len(counts)
+    learned = [pair for i, one in enumerate(words) if i % 3 for pair in zip(["\0", *one], one)]
+    counts, pairs = Counter(word for _, word in learned), Counter(learned)
+    total, even = len(learned), 1 / (len(counts) + 1)
+    cells = Counter((int(interpolated_lm.buckets(np.array(counts[before]))), *interpolated_lm.halved_powers(np.array(
+        [(pairs[before, word] - 1) / max(counts[before] - 1, 1), (counts[word] - 1) / (total - 1)])).tolist()) for before, word in learned)
+    cells = pd.DataFrame([(*cell, n) for cell, n in cells.items()], columns=["bucket", "pair", "word", "n"])
+    weights = interpolated_lm.mixture_weights(interpolated_lm._estimates(cells, even))
+    assert weights.sum(axis=1) == pytest.approx(1) and weights[0, 0] == 0
     for i, one in enumerate(words):
-        base = sum(log10((counts[word] + 0.1) / (total + 0.1 * (kinds + 1))) for word in one)
         assert found.loc[i, "n_tokens"] == len(one) and found.loc[i, "n_known"] == sum(word in counts for word in one)
-        assert found.loc[i, "base_score"] == pytest.approx(base)
-    assert (found["score"][:30] > found["base_score"][:30] + 10).all()
+        assert found.loc[i, "base_score"] == pytest.approx(sum(log10((counts[word] + 0.1) / (total + 0.1 * (len(counts) + 1))) for word in one))
+        share = [weights[int(interpolated_lm.buckets(np.array(counts[before])))] for before in ["\0", *one[:-1]]]
+        assert found.loc[i, "score"] == pytest.approx(sum(
+            log10(a * pairs[before, word] / max(counts[before], 1) + b * counts[word] / total + c * even)
+            for (a, b, c), before, word in zip(share, ["\0", *one], one)))
+    assert (found["train_tokens"] == total).all() and (found["score"][:30] > found["base_score"][:30] + 10).all()
+
+
+def test_language_model_that_learned_nothing_is_finite(spark):
+    found = interpolated_lm.score_texts(_table(spark, ["a b", None]), F.lit(False)).collect()
+    assert [(row["n_known"], row["base_score"], row["score"]) for row in found] == [(0, 0, 0)] * 2
 
 
 def test_piece_ids_equal_the_library_and_decode(spark, tokenizer_dir):
     from sentencepiece import SentencePieceProcessor
     path = f"{tokenizer_dir}/piece_bpe_32k.model"
-    texts = [*ODD, _prose(1), "The cat's  hat\n\n\tcost 1,299.50!", "aaaaaaaaaaaaaaa", "日本語 テスト"]
+    texts = [*ODD, _prose(1), "The cat's  hat\n\n\tcost 1,299.50!", "aaaaaaaaaaaaaaa", "日本語 テスト",
+             "漢字仮名交じり文の長い行を" * 40, "".join(random.Random(4).choices("abcXYZ0189+/", k=3000))]
     found = pieces.encode_documents(_table(spark, texts), path)
     library = SentencePieceProcessor(model_file=path)
     rows = found.select("doc_id", "ids", pieces.decoded(F.col("ids"), path).alias("text")).collect()
@@ -235,6 +249,6 @@ def test_empty_table(spark, tokenizer_dir):
         near_duplicates.near_duplicate_groups(empty), repeated_spans.without_repeated_passages(empty),
         personal_data.find_personal_data(empty), packing.pack_documents(empty, f"{tokenizer_dir}/word_bpe_49k.json", 2),
         empty.select(toxicity.fit(empty, labels).score(F.col("text"))), empty.select(language_id.fit(empty).predict(F.col("text"))),
-        interpolated_lm.score_texts(empty, interpolated_lm.fit(empty)), pieces.encode_documents(empty, f"{tokenizer_dir}/piece_bpe_32k.model"),
+        interpolated_lm.score_texts(empty, F.lit(True)), pieces.encode_documents(empty, f"{tokenizer_dir}/piece_bpe_32k.model"),
     ]
     assert [result.count() for result in results] == [0] * len(results)
