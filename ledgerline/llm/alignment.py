@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -139,27 +140,44 @@ def _links(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarra
 
 
 class AlignedWords:
-    """The tokens, groups and links of distinct words. Words are numbered by `place`, which is -1 without tokens.
+    """The tokens, groups and links of distinct words.
 
-    The groups of a word end at `word_groups`, its links at `word_links`. A link has the number of its id pair in
-    `pairs` and how often the word holds it.
+    `a` and `b` are all tokens' ids; groups end after `group_a` and `group_b` of them, words after `word_groups` groups
+    and `word_links` links. A link has the number of its id pair in `pairs` and how often the word holds it.
     """
 
-    def __init__(self, tokenizers: TokenizerPair, words: list[str]):
-        order, self.a, self.b = tokenizers.encode_words(words)
-        self.place = np.full(len(words), -1)
-        self.place[order] = np.arange(len(order))
-        ends = np.cumsum(tokenizers.a_sizes[self.a])
-        self.group_a, self.group_b = common_ends(ends, np.cumsum(tokenizers.b_sizes[self.b]))
-        word_ends = np.cumsum([1 + len(words[i].encode("utf-8", "surrogatepass")) for i in order], dtype=np.int64)
-        self.word_groups = np.searchsorted(ends[self.group_a - 1], word_ends, side="right")
-        group, pair, times = _links(self.a, self.b, self.group_a, self.group_b)
+    def __init__(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, word_groups: np.ndarray):
+        self.a, self.b, self.group_a, self.group_b, self.word_groups = a, b, group_a, group_b, word_groups
+        group, pair, times = _links(a, b, group_a, group_b)
         self.pairs, number = np.unique(pair, return_inverse=True)
-        keys = np.searchsorted(self.word_groups, group, side="right") * max(len(self.pairs), 1) + number
+        keys = np.searchsorted(word_groups, group, side="right") * max(len(self.pairs), 1) + number
         keys, own = np.unique(keys, return_inverse=True)
         self.link_times = np.bincount(own, times, minlength=len(keys)).astype(np.int64)
         word, self.link_pairs = np.divmod(keys, max(len(self.pairs), 1))
-        self.word_links = np.cumsum(np.bincount(word, minlength=len(order)))
+        self.word_links = np.cumsum(np.bincount(word, minlength=len(word_groups)))
+
+    @classmethod
+    def of(cls, tokenizers: TokenizerPair, words: list[str]) -> tuple[AlignedWords, np.ndarray]:
+        """The aligned words, and the place of each given word among them, which is -1 for words without tokens."""
+        order, a, b = tokenizers.encode_words(words)
+        place = np.full(len(words), -1)
+        place[order] = np.arange(len(order))
+        ends = np.cumsum(tokenizers.a_sizes[a])
+        group_a, group_b = common_ends(ends, np.cumsum(tokenizers.b_sizes[b]))
+        word_ends = np.cumsum([1 + len(words[i].encode("utf-8", "surrogatepass")) for i in order], dtype=np.int64)
+        return cls(a, b, group_a, group_b, np.searchsorted(ends[group_a - 1], word_ends, side="right")), place
+
+    def packed(self) -> bytes:
+        """The aligned words in few bytes; `unpacked` gives them back."""
+        arrays = {"a": self.a, "b": self.b} | {name: np.diff(getattr(self, name), prepend=0) for name in ("group_a", "group_b", "word_groups")}
+        out = BytesIO()
+        np.savez_compressed(out, **{name: values.astype(np.min_scalar_type(values.max(initial=0))) for name, values in arrays.items()})
+        return out.getvalue()
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> AlignedWords:
+        arrays = {name: values.astype(np.int64) for name, values in np.load(BytesIO(packed)).items()}
+        return cls(arrays["a"], arrays["b"], *[np.cumsum(arrays[name]) for name in ("group_a", "group_b", "word_groups")])
 
     def documents_of_pairs(self, documents: list[np.ndarray]) -> np.ndarray:
         """How many of the documents, given as places of words, hold each pair linked."""
@@ -176,36 +194,24 @@ class AlignedWords:
                 found += np.bincount(held % len(found), minlength=len(found))
         return found
 
-    def packed(self) -> bytes:
-        """What `word_results` needs, in as few bytes for each number as it takes."""
-        arrays = {name: getattr(self, name) for name in ("a", "b", "group_a", "group_b", "word_groups", "word_links", "link_pairs", "link_times")}
-        for name in ("group_a", "group_b", "word_groups", "word_links"):
-            arrays[name] = np.diff(arrays[name], prepend=0)
-        out = BytesIO()
-        np.savez(out, **{name: values.astype(np.min_scalar_type(values.max(initial=0))) for name, values in arrays.items()})
-        return out.getvalue()
-
-
-def word_results(packed: bytes, counts: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, list[str]]:
-    """For each word: tokens of A and B, groups, links, links whose pair is `best` and the sum of `counts` over links
-    as the columns of a table, and its groups as text."""
-    arrays = {name: values.astype(np.int64) for name, values in np.load(BytesIO(packed)).items()}
-    last_group, last_link = np.cumsum(arrays["word_groups"]), np.cumsum(arrays["word_links"])
-    group_a, group_b = np.cumsum(arrays["group_a"]), np.cumsum(arrays["group_b"])
-    pair, times = arrays["link_pairs"], arrays["link_times"]
+    def results(self, counts: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, list[str]]:
+        """For each word: tokens of A and B, groups, links, links whose pair is `best` and the sum of `counts` over
+        links as the columns of a table, and its groups as text."""
+        size_a, size_b = np.diff(self.group_a, prepend=0), np.diff(self.group_b, prepend=0)
 
-    def by_word(values: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[last], prepend=0)
+        def by_word(values: np.ndarray, last: np.ndarray) -> np.ndarray:
+            return np.diff(np.concatenate([[0], np.cumsum(values)])[last], prepend=0)
 
-    numbers = np.stack([by_word(arrays["group_a"], last_group), by_word(arrays["group_b"], last_group), arrays["word_groups"],
-                        by_word(times, last_link), by_word(times * best[pair], last_link), by_word(times * counts[pair], last_link)], axis=1)
-    a, b = (list(map(str, arrays[side].tolist())) for side in ("a", "b"))
-    groups = [f"{a[i - 1]}|{b[j - 1]}" for i, j in zip(group_a.tolist(), group_b.tolist())]
-    for group in np.flatnonzero((arrays["group_a"] > 1) | (arrays["group_b"] > 1)).tolist():
-        i, j = group_a[group], group_b[group]
-        groups[group] = f"{','.join(a[i - arrays['group_a'][group]:i])}|{','.join(b[j - arrays['group_b'][group]:j])}"
-    last = last_group.tolist()
-    return numbers, [";".join(groups[low:high]) for low, high in zip([0, *last], last)]
+        numbers = np.stack([
+            by_word(size_a, self.word_groups), by_word(size_b, self.word_groups), np.diff(self.word_groups, prepend=0), by_word(self.link_times, self.word_links),
+            by_word(self.link_times * best[self.link_pairs], self.word_links), by_word(self.link_times * counts[self.link_pairs], self.word_links)], axis=1)
+        a, b = (list(map(str, side.tolist())) for side in (self.a, self.b))
+        groups = [f"{a[i - 1]}|{b[j - 1]}" for i, j in zip(self.group_a.tolist(), self.group_b.tolist())]
+        for group in np.flatnonzero((size_a > 1) | (size_b > 1)).tolist():
+            i, j = self.group_a[group], self.group_b[group]
+            groups[group] = f"{','.join(a[i - size_a[group]:i])}|{','.join(b[j - size_b[group]:j])}"
+        last = self.word_groups.tolist()
+        return numbers, [";".join(groups[low:high]) for low, high in zip([0, *last], last)]
 
 
 def cut_words(text: str) -> list[str]:
@@ -223,18 +229,18 @@ def _sliced(texts: Iterator[pd.DataFrame], tokenizers: TokenizerPair, slice_char
     words: dict[str, int] = defaultdict(count().__next__)
 
     def ended() -> pd.DataFrame:
-        aligned = AlignedWords(tokenizers, list(words))
-        placed = [aligned.place[document] for document in documents]
+        aligned, place = AlignedWords.of(tokenizers, list(words))
+        placed = [place[document] for document in documents]
         placed = [document if document.min(initial=0) >= 0 else document[:0] for document in placed]
         rest = [None] * (len(names) - 1)
-        return pd.DataFrame({"slice": number, "doc_id": names, "words": [document.astype("<u4").tobytes() for document in placed],
+        return pd.DataFrame({"slice": number, "doc_id": names, "words": [zlib.compress(document.astype("<u4").tobytes(), 1) for document in placed],
                              "aligned": [aligned.packed(), *rest], "pairs": [aligned.pairs, *rest],
                              "documents": [aligned.documents_of_pairs(placed), *rest]})
 
     for batch in texts:
         for name, text in zip(batch["doc_id"], batch["text"]):
             names.append(name)
-            documents.append(np.fromiter(map(words.__getitem__, cut_words(text) if text else ()), dtype=np.int64))
+            documents.append(np.fromiter(map(words.__getitem__, cut_words(text) if text else ()), dtype=np.int32))
             size += len(text or "")
             if size >= slice_chars:
                 yield ended()
@@ -248,14 +254,14 @@ def _summed(documents: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Results of a slice's documents from the words they hold and the collection's counts of the slice's pairs."""
     counts, best = np.zeros((2, len(answers)), dtype=np.int64)
     counts[answers["place"]], best[answers["place"]] = answers["n"], answers["best"]
-    numbers, groups = word_results(documents["aligned"].dropna().iloc[0], counts, best)
-    places = [np.frombuffer(words, dtype="<u4") for words in documents["words"]]
+    numbers, groups = AlignedWords.unpacked(documents["aligned"].dropna().iloc[0]).results(counts, best)
+    places = [np.frombuffer(zlib.decompress(words), dtype="<u4") for words in documents["words"]]
     sums = np.array([numbers[words].sum(axis=0) for words in places])
     return pd.DataFrame({"doc_id": documents["doc_id"], **{name: sums[:, i] for i, name in enumerate(NUMBERS)},
                          "groups": [";".join(map(groups.__getitem__, words.tolist())) for words in places]})
 
 
-def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str, *, slice_chars: int = 16_000_000) -> DataFrame:
+def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str, *, slice_chars: int = 7_000_000) -> DataFrame:
     """Aligns the tokens of two tokenizers in every row of documents (doc_id, text).
 
     A is the byte-level tokenizer (a tokenizers JSON file) and reads each text with a space in front; B is the
