@@ -19,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from io import BytesIO
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,9 @@ MARK = "▁"
 CUT = re.compile(rf"(?<=[^ ]) (?=[^\s{MARK}])")
 UNCUT_SPACE = re.compile(rf" (?:[\s{MARK}]|\Z)")
 JOINED_WORDS = 1000
+#: Texts that are encoded at once, and words whose pairs are counted at once; both bound a task's memory.
+ENCODED_TEXTS = 20
+COUNTED_WORDS = 200_000
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -56,13 +59,15 @@ class TokenizerPair:
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, side)), dtype=np.int64) for side in (self.a_bytes, self.b_bytes))
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """Ids of both sides for each text with a space in front, or None where their bytes aren't those of the text."""
-        a = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
-        for text, found, b in zip(texts, a, self.b.encode(texts, num_threads=1)):
-            same = (b"".join(map(self.a_bytes.__getitem__, found.ids)) == b"".join(map(self.b_bytes.__getitem__, b))
-                    == (" " + text).encode("utf-8", "surrogatepass"))
-            yield (found.ids, b) if same else None
+        for at in range(0, len(texts), ENCODED_TEXTS):
+            part = texts[at:at + ENCODED_TEXTS]
+            found = self.a.encode_batch_fast([" " + text for text in part], add_special_tokens=False)
+            for text, a, b in zip(part, (one.ids for one in found), self.b.encode(part, num_threads=1)):
+                same = (b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
+                        == (" " + text).encode("utf-8", "surrogatepass"))
+                yield (np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)) if same else None
 
     def encode_words(self, words: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
         """Ids of both sides for all words one after another, each with a space in front, and the words' order there.
@@ -75,7 +80,7 @@ class TokenizerPair:
         alone = set(range(len(words))).difference(*[group for group, ids in found if ids])
         found += zip([[i] for i in alone], self.encode([words[i] for i in alone]))
         found = [(group, ids) for group, ids in found if ids]
-        a, b = (np.fromiter(chain.from_iterable(ids[side] for _, ids in found), dtype=np.int64) for side in (0, 1))
+        a, b = (np.concatenate([np.empty(0, dtype=np.int64), *[ids[side] for _, ids in found]]) for side in (0, 1))
         return [i for group, _ in found for i in group], a, b
 
 
@@ -183,8 +188,10 @@ class AlignedWords:
         """How many of the documents, given as places of words, hold each pair linked."""
         found = np.zeros(len(self.pairs), dtype=np.int64)
         first = np.concatenate([[0], self.word_links])
-        for at in range(0, len(documents), 200):
-            part = documents[at:at + 200]
+        words_before = np.cumsum([0, *map(len, documents)]) // COUNTED_WORDS
+        for block in np.unique(words_before[:-1]):
+            low, high = np.searchsorted(words_before[:-1], [block, block + 1])
+            part = documents[low:high]
             words = np.unique(np.repeat(np.arange(len(part)), list(map(len, part))) * len(first) + np.concatenate(part))
             document, word = np.divmod(words, len(first))
             sizes = first[word + 1] - first[word]
@@ -261,7 +268,7 @@ def _summed(documents: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
                          "groups": [";".join(map(groups.__getitem__, words.tolist())) for words in places]})
 
 
-def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str, *, slice_chars: int = 7_000_000) -> DataFrame:
+def align_tokens(documents: DataFrame, byte_level_path: str, piece_path: str, *, slice_chars: int = 4_000_000) -> DataFrame:
     """Aligns the tokens of two tokenizers in every row of documents (doc_id, text).
 
     A is the byte-level tokenizer (a tokenizers JSON file) and reads each text with a space in front; B is the

@@ -105,7 +105,7 @@ def _aligned(texts, files) -> list[tuple]:
     pair, results, holders = alignment.tokenizer_pair(*files), [], Counter()
     for text in texts:
         ids = next(pair.encode([text])) if text else None
-        a, b = ids or ([], [])
+        a, b = (side.tolist() for side in ids) if ids else ([], [])
         ends = [np.cumsum([len(names[i]) for i in side], dtype=int).tolist() for names, side in ((pair.a_bytes, a), (pair.b_bytes, b))]
         groups, low = [], 0
         for end in sorted(set(ends[0]) & set(ends[1])):
