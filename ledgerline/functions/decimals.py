@@ -8,6 +8,8 @@ output needs.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +63,15 @@ def exact_difference(left: str | Column, right: str | Column, as_type: str = NOT
     difference keeps the full scale.
     """
     return _c(left).cast(as_type) - _c(right).cast(as_type)
+
+
+def exact_product(quantity: str | Column, price: str | Column) -> tuple[Column, Column]:
+    """A summed quantity, decimal(28,8), times a price, in two parts whose sum is exact at 16 places.
+
+    One product would need more than 38 digits, and Spark would drop places. So whole hundred thousands are
+    multiplied apart from the rest. The parts can be summed over rows before they are added.
+    """
+    unit = F.lit(Decimal(100000))
+    rest = (_c(quantity) % unit).cast("decimal(14,8)")
+    units = ((_c(quantity) - rest) / unit).cast("decimal(15,0)")
+    return (units * (_c(price) * unit).cast("decimal(18,3)")).cast(NOTIONAL_SUM), rest * _c(price)

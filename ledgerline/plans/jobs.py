@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import (
-    activity, approx, insights, learning, linking, models, quality, reports, rollups, sequences, staging,
-    trade_state,
+    activity, approx, insights, learning, linking, models, portfolio, quality, reports, risk_history, rollups,
+    sequences, settlement, staging, trade_state,
 )
 from ledgerline.session import shared_dir, unique_dir
-from ledgerline.sources.catalog import publish_table, publish_view
+from ledgerline.sources.catalog import publish_table
 from ledgerline.sources import landing, tables
+from ledgerline.sources.views import publish_model_views, stored_relations
 from ledgerline.sources.tables import RAW_TABLES, read_table
 
 
@@ -95,25 +96,31 @@ def _insights_dir(spark: SparkSession, data_dir: str) -> str:
     return shared_dir(spark, "insights", hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
+def _with_views(spark: SparkSession, data_dir: str, model: DataFrame) -> DataFrame:
+    """The model, once all models of the data folder can be queried as ``staging.*`` and ``intermediate.*``."""
+    publish_model_views(spark, stored_relations(data_dir))
+    return model
+
+
 # Staging
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(_layers(spark, data_dir).stg_users(), "stg_users")
+    return _with_views(spark, data_dir, _layers(spark, data_dir).stg_users())
 
 
 def stg_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(_layers(spark, data_dir).stg_instruments(), "stg_instruments")
+    return _with_views(spark, data_dir, _layers(spark, data_dir).stg_instruments())
 
 
 def stg_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(_layers(spark, data_dir).stg_trades(), "stg_trades")
+    return _with_views(spark, data_dir, _layers(spark, data_dir).stg_trades())
 
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(_layers(spark, data_dir).stg_transactions(), "stg_transactions")
+    return _with_views(spark, data_dir, _layers(spark, data_dir).stg_transactions())
 
 
 def stg_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(_layers(spark, data_dir).stg_risk_events(), "stg_risk_events")
+    return _with_views(spark, data_dir, _layers(spark, data_dir).stg_risk_events())
 
 
 def current_trade_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +144,11 @@ def user_trade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Models and marts
 def int_trading_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(_layers(spark, data_dir).int_trading_volume(), "int_trading_volume")
+    return _with_views(spark, data_dir, _layers(spark, data_dir).int_trading_volume())
 
 
 def int_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_view(_layers(spark, data_dir).int_customer_activity(), "int_customer_activity")
+    return _with_views(spark, data_dir, _layers(spark, data_dir).int_customer_activity())
 
 
 def mart_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +260,24 @@ def ohlc_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.ohlc_daily(_layers(spark, data_dir).filled_trades())
 
 
+def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value and profit of each user's holdings on every valuation day."""
+    filled = _layers(spark, data_dir).filled_trades()
+    return portfolio.portfolio_value_daily(filled, activity.ohlc_daily(filled))
+
+
+def risk_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user entered and left each risk tier."""
+    lay = _layers(spark, data_dir)
+    return risk_history.risk_tier_history(lay.stg_risk_events(), lay.stg_users())
+
+
+def settlement_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of the delay from trade to settlement for each instrument type."""
+    lay = _layers(spark, data_dir)
+    return settlement.settlement_lag_profile(lay.filled_trades(), lay.stg_transactions(), lay.stg_instruments())
+
+
 def instrument_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.instrument_daily_returns(ohlc_daily(spark, data_dir))
 

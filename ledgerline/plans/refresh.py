@@ -26,17 +26,14 @@ from pyspark.sql import functions as F
 from ledgerline.operators import insights, models, quality, reports, rollups, staging
 from ledgerline.sources import landing
 from ledgerline.sources.catalog import (
-    ensure_namespace, new_attempt, publish_view, read_version, table_or_none, version_path, write_next_version,
+    ensure_namespace, new_attempt, point_table, read_version, table_or_none, version_path, write_next_version,
 )
 from ledgerline.sources.tables import RAW_TABLES
+from ledgerline.sources.views import publish_model_views
 
 LOG_SCHEMA = "step string, status string, rows bigint, detail string"
 
 
-def _repoint(spark: SparkSession, namespace: str, name: str, path: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT * FROM parquet.`{path}`")
-
-
 def replay_replies(prompts: DataFrame, stored: DataFrame, execution_date: str | None) -> DataFrame:
     """Model replies taken from stored replies: the newest stored reply of each prompt's scope."""
     newest = (stored.groupBy("scope")
@@ -69,15 +66,12 @@ def refresh(spark: SparkSession, landed: DataFrame, warehouse: str, execution_da
         "stg_transactions": staging.stg_transactions(raw["raw_transactions"]),
         "stg_risk_events": staging.stg_risk_events(raw["raw_risk_events"]),
     }
-    for name, df in stg.items():
-        publish_view(df, name)
     cash = rollups.user_cash_rollup(stg["stg_transactions"])
     inter = {
         "int_trading_volume": models.int_trading_volume(stg["stg_trades"], stg["stg_instruments"]),
         "int_customer_activity": models.int_customer_activity(stg["stg_trades"], stg["stg_users"], cash),
     }
-    for name, df in inter.items():
-        publish_view(df, name)
+    publish_model_views(spark, {name: f"raw.{name}" for name in RAW_TABLES})
     log.append(("models", "done", None, "staging and intermediate views published"))
 
     stamp = F.lit(dt.datetime.now(dt.timezone.utc))
@@ -112,7 +106,7 @@ def refresh(spark: SparkSession, landed: DataFrame, warehouse: str, execution_da
         return spark.createDataFrame(log, LOG_SCHEMA)
 
     for name, path in written.items():
-        _repoint(spark, "marts", name, path)
+        point_table(spark, "marts", name, path, spark.read.parquet(path).schema)
     log.append(("publish", "done", None, "marts repointed"))
 
     cust, risk = table_or_none(spark, "marts.mart_customer_activity"), table_or_none(spark, "marts.mart_risk_signals")
@@ -120,7 +114,7 @@ def refresh(spark: SparkSession, landed: DataFrame, warehouse: str, execution_da
     if ready["status"] != "ready":
         log.append(("insights", "refused", 0, "both marts are empty"))
         return spark.createDataFrame(log, LOG_SCHEMA)
-    top_inst = reports.top_instruments(reports.instrument_rollup(spark.table("int_trading_volume")))
+    top_inst = reports.top_instruments(reports.instrument_rollup(inter["int_trading_volume"]))
     prompts = insights.insight_prompt(insights.insight_context(cust, risk, top_inst))
     if stored_replies is not None and client_factory is None:
         replies = replay_replies(prompts, stored_replies, execution_date)

@@ -1,13 +1,11 @@
-"""Publishing: layer views, versioned tables with atomic replacement.
+"""Publishing: versioned tables with atomic replacement.
 
 A mart is never overwritten in place, because a failed ``mode('overwrite')``
 leaves no readable table. Instead each build writes a new immutable version
-folder and only then repoints the catalog view ``<namespace>.<name>`` at it, so
+folder and only then repoints the catalog table ``<namespace>.<name>`` at it, so
 readers see either the old complete table or the new complete one.
 
-Staging and intermediate models are lazy views: Spark temporary views take
-one-part names, so they are registered under their model names, which carry
-their layer as a prefix (``stg_``, ``int_``).
+Staging and intermediate models are catalog views (``sources.views``).
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -87,24 +86,42 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 def publish_table(spark: SparkSession, df: DataFrame, root: str, namespace: str, name: str) -> DataFrame:
     """Materialise ``df`` as ``<namespace>.<name>``, replacing the previous build atomically.
 
-    The data goes to ``<root>/<namespace>/<name>/v=<n>``; the catalog view is
+    The data goes to ``<root>/<namespace>/<name>/v=<n>``; the catalog table is
     repointed only after the write has fully succeeded, so a failed build
     leaves the previous version readable.
     """
     ensure_namespace(spark, namespace, f"{root.rstrip('/')}/{namespace}")
     table_dir = f"{root.rstrip('/')}/{namespace}/{name}"
     version = write_next_version(spark, table_dir, df)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS "
-        f"SELECT * FROM parquet.`{version_path(table_dir, version)}`"
-    )
-    return spark.table(f"`{namespace}`.`{name}`")
+    return point_table(spark, namespace, name, version_path(table_dir, version), df.schema)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a lazy model under its name; no rows move."""
-    df.createOrReplaceTempView(name)
-    return df
+def drop_relation(spark: SparkSession, full_name: str, unless: str) -> None:
+    """Remove a catalog entry of another kind than ``unless`` (VIEW or TABLE); stored files stay."""
+    if spark.catalog.tableExists(full_name):
+        kind = "VIEW" if spark.catalog.getTable(full_name).tableType == "VIEW" else "TABLE"
+        if kind != unless:
+            spark.sql(f"DROP {kind} {full_name}")
+
+
+def point_table(spark: SparkSession, namespace: str, name: str, path: str, schema: T.StructType) -> DataFrame:
+    """Let the catalog table ``<namespace>.<name>`` show the Parquet files of ``path``, and read it.
+
+    A table with the same columns only changes its location. A session that has read the table before keeps to the
+    version it knows, which stays complete, until ``REFRESH TABLE``.
+    """
+    full_name = f"`{namespace}`.`{name}`"
+    drop_relation(spark, full_name, unless="TABLE")
+    exists = spark.catalog.tableExists(full_name)
+    columns = [(field.name, field.dataType) for field in schema]
+    if exists and [(field.name, field.dataType) for field in spark.table(full_name).schema] == columns:
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(full_name)
+    else:
+        if exists:
+            spark.sql(f"DROP TABLE {full_name}")
+        spark.catalog.createTable(full_name, path=path, source="parquet", schema=schema)
+    return spark.table(full_name)
 
 
 def table_or_none(spark: SparkSession, qualified: str) -> DataFrame | None:
