@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import string
 from array import array
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -188,13 +189,17 @@ class PieceCoder:
         units = [self.units.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.known) > MOST_CACHED:
             self.known, self.older = {}, self.known
-        if any(len(text) > LONG_UNIT for found in units for text in found):
-            units = [[part for unit in found for part in (self._cut(unit) if len(unit) > LONG_UNIT else (unit,))] for found in units]
         missing = set().union(*units).difference(self.known)
         seen = missing & self.older.keys()
         self.known.update((unit, self.older[unit]) for unit in seen)
-        self._learn(list(missing - seen))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32) for found in units]
+        long = {unit: self._cut(unit) for unit in missing - seen if len(unit) > LONG_UNIT}
+        self._learn(list((missing - seen).difference(long).union(*long.values()).difference(self.known)))
+        self.known.update((unit, b"".join(map(self.known.__getitem__, parts))) for unit, parts in long.items())
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32) for found in units]
+        # Long units are seldom met again and would fill the store.
+        for unit in long:
+            del self.known[unit]
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: encoding's space in front goes, and byte pieces join to characters again."""
@@ -236,6 +241,18 @@ def decoded(ids: Column, model_path: str, *, merges: bool = True) -> Column:
 
 
 def encode_documents(documents: DataFrame, model_path: str, *, merges: bool = True) -> DataFrame:
-    """Per row of documents (doc_id, text), repeated rows included: its piece ids and how many there are."""
-    return (documents.select("doc_id", encoded(F.col("text"), model_path, merges=merges).alias("ids"))
-            .withColumn("n_pieces", F.size("ids")))
+    """Per row of documents (doc_id, text), repeated rows included: ids, n_pieces, and whether the ids decode to the text.
+
+    NULL counts as an empty text, which has no pieces. One Python process of a task does both directions.
+    """
+    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        coder = piece_coder(model_path, merges)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                ids = coder.encode(part["text"].tolist())
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "n_pieces": list(map(len, ids)), "round_trip": [
+                    coder.decode(found.tolist()) == (text or "") for found, text in zip(ids, part["text"])]})
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInPandas(coded, f"doc_id {id_type}, ids array<int>, n_pieces int, round_trip boolean")

@@ -87,9 +87,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", pieces.encoded(F.col("text"), model).alias("ids"))
-    same = pieces.decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("round_trip"))
+    return pieces.encode_documents(read_table(spark, data_dir, "documents"), model)
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
