@@ -42,14 +42,20 @@ def letter_features(text: str | None) -> np.ndarray:
     return counts / length if length else counts
 
 
-def codewords(languages: int, bits: int = BITS) -> np.ndarray:
-    """Codewords of +1 and -1, the most distant set among many drawn; no bit is the same for all languages."""
+def codewords(languages: int) -> np.ndarray:
+    """Codewords of +1 and -1, the most distant set among many drawn; each bit tells some languages from others.
+
+    There are BITS bits, and more from six languages on, so that codewords stay several bits apart.
+    """
+    bits = max(BITS, 6 * int(np.ceil(np.log2(max(languages, 1)))))
     draw = np.random.default_rng(7)
     best, distance = np.ones((languages, bits)), -1
     for _ in range(500 if languages > 1 else 0):
-        code = np.where(draw.random((languages, bits)) < 0.5, -1.0, 1.0)
+        code = draw.choice([-1.0, 1.0], size=(languages, bits))
+        while (same := np.abs(code.sum(axis=0)) == languages).any():
+            code[:, same] = draw.choice([-1.0, 1.0], size=(languages, int(same.sum())))
         apart = (bits - (code @ code.T)) / 2 + np.eye(languages) * bits * 2
-        if apart.min() > distance and (np.abs(code.sum(axis=0)) < languages).all():
+        if apart.min() > distance:
             best, distance = code, apart.min()
     return best
 
@@ -137,4 +143,4 @@ def fit(documents: DataFrame, *, most_documents: int = 6_000) -> LanguageModel:
     weights = fit_bits(found, code[index])
     right = np.sign(found @ weights[:-1] + weights[-1]) == code[index]
     trust = np.stack([right[index == i].mean(axis=0) for i in range(len(languages))])
-    return LanguageModel(list(languages), code, weights, trust / trust.sum(axis=1, keepdims=True) * BITS)
+    return LanguageModel(list(languages), code, weights, trust / trust.sum(axis=1, keepdims=True) * code.shape[1])

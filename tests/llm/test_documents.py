@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -187,6 +188,19 @@ def test_language_of_held_out_texts(spark):
     assert language_id.fit(documents.where("doc_id > 90")).languages == []
 
 
+@pytest.mark.parametrize("count", [1, 2, 200])
+def test_any_number_of_languages(spark, count):
+    syllables = ["".join(pair) for pair in itertools.product("bdfgklmnprstvz", "aeiou")]
+    known = [random.Random(lang).sample(syllables, 8) for lang in range(count)]
+    texts = [" ".join("".join(random.Random(i * 99 + j).choices(known[i % count], k=3)) for j in range(40)) for i in range(12 * count)]
+    documents = _table(spark, texts, [f"l{i % count:03}" for i in range(len(texts))])
+    model = language_id.fit(documents.where(f"doc_id < {9 * count}"))
+    code = language_id.codewords(count)
+    assert all((code[i] != code[j]).sum() >= 5 for i in range(count) for j in range(i))
+    found = documents.where(f"doc_id >= {9 * count}").select("lang", model.predict(F.col("text"))["lang"].alias("found")).collect()
+    assert sum(row["lang"] == row["found"] for row in found) >= 0.9 * len(found) > 0
+
+
 def test_rare_language_is_learned_from_a_large_table(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "IF(id < 3, 'zuzu wywy', 'bada kala') AS text", "IF(id < 3, 'rare', 'common') AS lang")
     model = language_id.fit(rows, most_documents=200)
