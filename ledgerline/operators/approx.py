@@ -42,13 +42,18 @@ def approx_distinct_traders_daily(stg_trades_df: DataFrame) -> DataFrame:
 
 
 def approx_notional_quantiles(filled: DataFrame, min_trades: int = 100, accuracy: int = 10000) -> DataFrame:
-    """Median, 90th and 99th percentile notional per instrument (rank error at most 1/accuracy)."""
-    q = F.percentile_approx("notional_value", [0.5, 0.9, 0.99], accuracy)
-    agg = (filled.where(F.col("instrument_id").isNotNull() & F.col("notional_value").isNotNull())
-           .groupBy("instrument_id").agg(F.count(F.lit(1)).alias("trades"), q.alias("q")))
-    return agg.where(F.col("trades") >= min_trades).select(
-        "instrument_id", "trades",
-        *[F.col("q")[i].cast("decimal(37,16)").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+    """Median, 90th and 99th percentile notional per instrument (rank error at most 1/accuracy).
+
+    The estimate works on doubles. A second pass over the trades takes the stored value behind each one, so every
+    result is the exact notional of one of the instrument's trades.
+    """
+    names, as_double = ("p50", "p90", "p99"), F.col("notional_value").cast("double")
+    trades = filled.where(F.col("instrument_id").isNotNull() & F.col("notional_value").isNotNull()).select("instrument_id", "notional_value")
+    estimates = trades.groupBy("instrument_id").agg(
+        F.count(F.lit(1)).alias("trades"), F.percentile_approx(as_double, [0.5, 0.9, 0.99], accuracy).alias("q"))
+    return (trades.join(estimates.where(F.col("trades") >= min_trades), "instrument_id").groupBy("instrument_id")
+            .agg(F.first("trades").alias("trades"), *[F.min(F.when(as_double == F.col("q")[i], F.col("notional_value"))).alias(name)
+                                                      for i, name in enumerate(names)]))
 
 
 def approx_top_instruments(stg_trades_df: DataFrame, share: float = 0.01) -> DataFrame:

@@ -201,16 +201,15 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """The three summary texts of each reply, with a parse status.
 
     ``ok``: the reply is one JSON object; an absent key gives ``—``, a JSON
-    null gives NULL, a non-string value gives its JSON text, other keys are
-    ignored. ``missing``: the reply is NULL. ``invalid``: anything else
+    null gives NULL, a non-string value gives its JSON text, the last value of a
+    repeated key counts, other keys are ignored. ``missing``: the reply is NULL. ``invalid``: anything else
     (prose around an object, a cut-off object, a non-object).
     """
     text = F.trim(F.col("reply"), F.lit(" \t\r\n"))
     keys = F.json_object_keys(text)
-    # As the only item of a list, the text can't be followed by anything else.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    is_object = (keys.isNotNull() & text.startswith("{") & text.endswith("}") & listed.isNotNull()
-                 & F.try_variant_get(listed, "$[1]", "string").isNull())
+    # As the only item of a list, the text can't be followed by anything else. Repeated keys are allowed.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    is_object = keys.isNotNull() & text.startswith("{") & text.endswith("}") & (F.size(listed) == 1)
     schema = ", ".join(f"{k} string" for k in SUMMARY_KEYS)
     parsed = F.from_json(text, schema)
     status = (F.when(F.col("reply").isNull(), "missing").when(is_object, "ok").otherwise("invalid"))

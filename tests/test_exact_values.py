@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerline.operators import insights, learning, sequences
+from ledgerline.operators import approx, insights, learning, sequences
 from ledgerline.sources import landing
 from ledgerline.sources.tables import LANDING_SCHEMA
 from ledgerline.streaming.trade_streams import dedup_rows
@@ -79,3 +79,17 @@ def test_bursts_count_the_last_minute_only(spark):
     trades = [("U1", start + dt.timedelta(seconds=6 * i)) for i in range(30)]
     found = sequences.rapid_trading_bursts(spark.createDataFrame(trades, "user_id string, traded_at timestamp_ntz")).first()
     assert (found["max_trades_60s"], found["burst_trades"]) == (11, 21)
+
+
+def test_quantiles_are_stored_values(spark):
+    values = [Decimal("12345.1234567890123456") + i for i in range(100)]
+    trades = spark.createDataFrame([("I1", value) for value in values], "instrument_id string, notional_value decimal(37,16)")
+    row = approx.approx_notional_quantiles(trades).first()
+    assert (row["trades"], row["p50"], row["p99"]) == (100, values[49], values[98])
+
+
+def test_replies_may_repeat_a_key(spark):
+    # Made-up replies: a repeated key, two objects, text after an object, and a cut-off one.
+    texts = ['{"anomaly_summary": "a", "x": 1, "x": 2, "anomaly_summary": "b"}', '{"x": 1}, {"x": 2}', '{"x": 1} so }', '{"x": {"y": 1}']
+    found = insights.parse_replies(spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "reply_id long, reply string")).orderBy("reply_id").collect()
+    assert [row["parse_status"] for row in found] == ["ok", "invalid", "invalid", "invalid"] and found[0]["anomaly_summary"] == "b"
