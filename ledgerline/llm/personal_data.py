@@ -42,6 +42,7 @@ CONTEXT = {
     "phone": r"(?i)(?:phone|call|tel|mobile|fax|contact|number)\W{0,3}\w{0,8}\W{0,3}$",
 }
 BEFORE = 30
+BLOCK = 128
 LENGTHS = 40
 SETTINGS = 4
 SURE = 0.9
@@ -89,13 +90,25 @@ def candidates(text: Column, kind: str) -> Column:
             F.least(F.length(value), F.lit(LENGTHS - 1)).alias("length"), _setting(before).alias("setting"))
 
     none = F.expr("CAST(array() AS array<struct<start:int,end:int,exact:int,known:int,context:int,length:int,setting:int>>)")
-    listed = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda seen, pair: F.struct(
-            (seen["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("at"),
-            F.array_append(seen["found"], judged(seen["at"], pair["gap"], pair["value"])).alias("found")),
-        lambda seen: seen["found"])
-    return F.when(text.rlike(SIGNS[kind]), listed).otherwise(none)
+    def listed(at: Column, some: Column) -> Column:
+        return F.aggregate(
+            some, F.struct(at.alias("at"), none.alias("found")),
+            lambda seen, pair: F.struct(
+                (seen["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("at"),
+                F.array_append(seen["found"], judged(seen["at"], pair["gap"], pair["value"])).alias("found")))
+
+    def in_blocks(every: Column) -> Column:
+        """Adding to an array copies it, so the spans are listed in blocks, whose arrays stay short."""
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(BLOCK))
+        return F.aggregate(
+            firsts, F.struct(F.lit(0).alias("at"), F.array(none).alias("blocks")),
+            lambda seen, first: F.element_at(F.transform(F.array(listed(seen["at"], F.slice(every, first, BLOCK))), lambda block: F.struct(
+                block["at"].alias("at"), F.array_append(seen["blocks"], block["found"]).alias("blocks"))), 1),
+            lambda seen: F.flatten(seen["blocks"]))
+
+    # A transform over an array of one binds its element, so the text is searched once and not for each block.
+    listed_once = F.element_at(F.transform(F.array(pairs), in_blocks), 1)
+    return F.when(text.rlike(SIGNS[kind]), listed_once).otherwise(none)
 
 
 def _named(spans: Column, kind: str) -> Column:
