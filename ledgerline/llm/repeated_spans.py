@@ -1,9 +1,9 @@
 """Removal of passages that repeat across documents, wherever in a sentence they start and end.
 
-Runs of a fixed number of words are hashed at the start of every sentence and at places the words themselves
-choose: of any so many neighbouring runs, the one with the smallest hash. Two copies of a passage choose the same
-places, whatever is around them, and their runs leave no gap. Equal runs are found over the whole collection, and
-each stretch of them grows at both ends as long as its words equal those of the first copy. The first copy stays.
+Texts are cut into sentences, and long sentences further at places that their own words choose, so two copies of a
+passage are cut alike whatever is around them. Every run of several consecutive units is hashed, from each unit to
+the first unit end that makes it long enough. Equal runs are found over the whole collection, and each stretch of
+them grows at both ends as long as its words equal those of the first copy. The first copy stays.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from ledgerline.llm.storage import kept
-from ledgerline.llm.text import MIX, run_hashes
+from ledgerline.llm.text import MIX, mixed, run_hashes
 
 WORD = re.compile(r"\S+")
 SENTENCE_ENDS = (".", "!", "?")
@@ -26,23 +26,52 @@ LEAST_SENTENCES = 2
 LEAST_WORDS = 20
 #: So few equal words beyond the end of a sentence are taken for chance.
 CHANCE_WORDS = 4
+#: An odd number and its inverse modulo 2**64, whose powers weigh the words of a run by their place.
+BASE = 0x5851F42D4C957F2D
+INVERSE = pow(BASE, -1, 2**64)
 
 
-def chosen_runs(hashes: np.ndarray, opens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the chosen runs of `length` words; `opens` marks words that start a sentence.
+def run_length(least_words: int) -> int:
+    """So many words make a run long enough; with units of `unit_length`, passages of 2 * least_words hold a whole run."""
+    return max(2, least_words * 3 // 4)
 
-    Where a few words repeat at once within a sentence, each round gets a hash of its own, so it is no copy of the
-    round before it.
+
+def unit_length(least_words: int) -> int:
+    """Longer sentences are cut into parts of about so many words at most."""
+    return max(2, least_words * 2 // 5)
+
+
+def unit_starts(hashes: np.ndarray, opens: np.ndarray, unit: int) -> np.ndarray:
+    """Places of the words that start a unit: a sentence, or a part of one with at most about `unit` words.
+
+    Of any `unit` neighbouring word pairs within a sentence, the one with the smallest hash starts a part.
+    """
+    starts, pairs = opens.copy(), run_hashes(hashes, 2)
+    if len(pairs) >= unit:
+        near = np.lib.stride_tricks.sliding_window_view(pairs, unit)
+        before = np.cumsum(opens)
+        whole = before[unit:] == before[:-unit]
+        smallest = np.arange(len(near)) + unit - 1 - near[:, ::-1].argmin(axis=1)
+        starts[smallest[whole]] = True
+    return np.flatnonzero(starts)
+
+
+def unit_runs(hashes: np.ndarray, opens: np.ndarray, length: int, unit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every run of two or more units that has just enough of them for `length` words.
+
+    `opens` marks words that start a sentence. Where a few words repeat at once within a sentence, each round gets a
+    hash of its own, so it is no copy of the round before it.
     """
-    runs = run_hashes(hashes, length)
-    if not len(runs):
-        return runs.view(np.int64), np.empty(0, dtype=np.int32)
-    width = min(length, len(runs))
-    near = np.lib.stride_tricks.sliding_window_view(runs, width)
-    chosen = opens[:len(runs)].copy()
-    chosen[np.arange(len(near)) + width - 1 - near[:, ::-1].argmin(axis=1)] = True
-    places = np.flatnonzero(chosen)
-    found = runs[places]
+    places = unit_starts(hashes, opens, unit)
+    bounds = np.append(places, len(hashes))
+    last = np.maximum(np.searchsorted(bounds, places + length), np.arange(len(places)) + 2)
+    places, last = places[last < len(bounds)], last[last < len(bounds)]
+    if not len(places):
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32)
+    sizes = bounds[last] - places
+    powers, inverses = (np.cumprod(np.full(len(hashes), base, dtype=np.uint64)) for base in (BASE, INVERSE))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers)])
+    found = mixed((sums[places + sizes] - sums[places]) * inverses[places] + sizes.astype(np.uint64) * MIX)
     order = np.argsort(found, kind="stable")
     again = np.concatenate([[False], (np.diff(places[order]) <= length) & (found[order][1:] == found[order][:-1])])
     count = np.arange(len(order))
@@ -52,8 +81,8 @@ def chosen_runs(hashes: np.ndarray, opens: np.ndarray, length: int) -> tuple[np.
     return (found + turn * MIX).view(np.int64), places.astype(np.int32)
 
 
-def text_runs(texts: list[str], length: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The chosen runs of each text, compared without case and white space."""
+def text_runs(texts: list[str], length: int, unit: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The runs of units of each text, compared without case and white space."""
     lines = [[line.split() for line in text.lower().split("\n")] for text in texts]
     words = np.array([word for one in lines for line in one for word in line] or [""], dtype=object)
     codes, kinds = pd.factorize(words)
@@ -65,7 +94,7 @@ def text_runs(texts: list[str], length: int) -> list[tuple[np.ndarray, np.ndarra
         size = int(starts[-1])
         opens = np.concatenate([[True], ends[at:at + size]])
         opens[starts] = True
-        found.append(chosen_runs(hashes[at:at + size], opens[:size], length))
+        found.append(unit_runs(hashes[at:at + size], opens[:size], length, unit))
         at += size
     return found
 
@@ -84,7 +113,7 @@ def passages(text: str, edges: list[dict], least_sentences: int, least_words: in
                     break
                 low -= 1
         if edge["closes"]:
-            high = edge["place"] + least_words
+            high = edge["place"] + run_length(least_words)
             for word in edge["after"].split():
                 if high == len(words) or words[high] != word:
                     break
@@ -93,7 +122,7 @@ def passages(text: str, edges: list[dict], least_sentences: int, least_words: in
             if len(inside):
                 low = int(inside[0]) if inside[0] - low <= CHANCE_WORDS else low
                 high = int(inside[-1]) if high - inside[-1] <= CHANCE_WORDS else high
-            if len(inside) > least_sentences or high - low >= 2 * least_words:
+            if high - low >= (least_words if len(inside) > least_sentences else 2 * least_words):
                 found.append((spans[low][0], spans[high][0] if high < len(words) else len(text)))
     return found
 
@@ -113,8 +142,8 @@ def _without(least_sentences: int, least_words: int):
     return without
 
 
-def repeated_edges(documents: DataFrame, length: int) -> DataFrame:
-    """Per document (doc_id, text) with repeated runs of `length` words: edges, where stretches of them open and close.
+def repeated_edges(documents: DataFrame, length: int, unit: int) -> DataFrame:
+    """Per document (doc_id, text) with repeated runs of units: edges, where stretches of them open and close.
 
     Each edge has the place of its run, counted in words, and the words before or after the first copy of the run.
     """
@@ -122,12 +151,12 @@ def repeated_edges(documents: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                found = text_runs(part["text"].tolist(), length)
+                found = text_runs(part["text"].tolist(), length, unit)
                 yield pd.DataFrame({"doc_id": part["doc_id"], "runs": [one[0] for one in found], "places": [one[1] for one in found]})
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(low, first, " ".join(words[max(first - length, 0):first]), " ".join(words[first + length:first + 2 * length]))
+            rows = [(low, first, " ".join(words[max(first - 2 * length, 0):first]), " ".join(words[first + length:first + 4 * length]))
                     for low, text, firsts in zip(batch["low"], batch["text"], batch["firsts"]) for words in [text.lower().split()] for first in firsts]
             yield pd.DataFrame(rows, columns=["low", "first", "before", "after"])
 
@@ -159,6 +188,6 @@ def without_repeated_passages(documents: DataFrame, *, least_sentences: int = LE
     Texts that are NULL, blank or shorter than a passage are unchanged. Rows without doc_id take no part, and
     rows that repeat another one count once.
     """
-    edges = repeated_edges(documents, least_words).select(F.col("doc_id").alias("_repeated_in"), F.col("edges").alias("_repeated_edges"))
+    edges = repeated_edges(documents, run_length(least_words), unit_length(least_words)).select(F.col("doc_id").alias("_repeated_in"), F.col("edges").alias("_repeated_edges"))
     joined = documents.join(edges, documents["doc_id"] == edges["_repeated_in"], "left")
     return joined.withColumn("text", _without(least_sentences, least_words)("text", "_repeated_edges")).select(*documents.columns)

@@ -116,6 +116,26 @@ def test_short_sentences_at_the_end_of_a_passage_go_too(spark):
     assert text == {0: texts[0], 1: f"{_prose(3)} {_prose(4)}"}
 
 
+def test_repeated_passages_equal_a_search_of_all_word_runs(spark):
+    draw, least = random.Random(8), 40
+    shared = [_words(900 + i, draw.randint(least, 90)) for i in range(12)]
+    texts = []
+    for i in range(60):
+        own = [[f"{word}{i}" for word in _words(2000 + 10 * i + j, draw.randint(5, 60))] for j in range(3)]
+        texts.append(" ".join([*own[0], *draw.choice(shared), *own[1], *draw.choice(shared), *own[2]]))
+    seen, expected = set(), []
+    for text in texts:
+        words, repeated = text.split(), set()
+        for at in range(len(words) - least + 1):
+            run = tuple(words[at:at + least])
+            if run in seen:
+                repeated.update(range(at, at + least))
+            seen.add(run)
+        expected.append([word for i, word in enumerate(words) if i not in repeated])
+    cleaned = dict(repeated_spans.without_repeated_passages(_table(spark, texts)).select("doc_id", "text").collect())
+    assert [cleaned[i].split() for i in range(len(texts))] == expected
+
+
 def test_personal_data_keeps_exact_forms(spark):
     texts = ["mail ann@example.test now", "ip 10.0.0.1, not 999.1.1.1", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",
              "call +44 20 7946 0000.", "a@b.cd_e@f.gh", *ODD]
@@ -130,6 +150,33 @@ def test_personal_data_keeps_exact_forms(spark):
     assert masked[0] == "mail [EMAIL] now" and masked[4] == "[EMAIL][EMAIL]" and masked[5] is None
 
 
+def _luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (2 if i % 2 else 1), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+PLAIN_FORMS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 16 <= len(_digits(value)) <= 19 and _luhn(_digits(value))),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(_digits(value)) <= 15),
+}
+
+
+def _digits(value: str) -> str:
+    return re.sub("[^0-9]", "", value)
+
+
+def test_exact_forms_equal_plain_regular_expressions(spark):
+    """Texts are random pieces of addresses and numbers, made up for the test; the last one has thousands of them."""
+    draw = random.Random(4)
+    parts = ["a", "é", "@", "@b.cd", ".", "-", " ", "  ", "\n", "+", "+1", "(", ")", "7", "12", "255", "300", "10.0.0.1", "4111 1111 1111 1111", "4111-1111", "555 0100", ", "]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(1500)] + ["".join(draw.choices(parts, k=20_000))]
+    rows = personal_data.find_personal_data(_table(spark, texts)).collect()
+    for kind, (form, allowed) in PLAIN_FORMS.items():
+        expected = {i: [found.span() for found in re.finditer(form, text) if allowed(found.group())] for i, text in enumerate(texts)}
+        assert {row["doc_id"]: [(span["start"], span["end"]) for span in row[kind] if span["exact"]] for row in rows} == expected, kind
+
+
 def test_labelers_that_agree_are_trusted():
     share, right, wrong = personal_data.reliabilities({(1, 1, 1): 90, (1, 1, 0): 10, (0, 0, 0): 90, (0, 1, 0): 10})
     assert 0.4 < share < 0.6 and right[0] > 0.9 and wrong[0] < 0.1
