@@ -1,11 +1,17 @@
-"""Daily value of users' holdings at closing prices."""
+"""Value of users' holdings at closing prices: day by day, and at risk on the next day."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.decimals import NOTIONAL, NOTIONAL_SUM, QUANTITY_SUM, exact_product
+from ledgerline.operators.activity import instrument_daily_returns
+
+#: One scenario in so many may lose more than the value at risk: 5 percent.
+EXCEEDED_ONCE_IN = 20
 
 
 def holding_changes(filled: DataFrame) -> DataFrame:
@@ -55,3 +61,43 @@ def portfolio_value_daily(filled: DataFrame, ohlc: DataFrame) -> DataFrame:
     value = (F.col("high") + F.col("low")).cast(NOTIONAL_SUM)
     return sums.select("user_id", "valuation_date", "open_positions", value.alias("market_value"),
                        (value.cast(NOTIONAL) + F.col("cash")).cast(NOTIONAL_SUM).alias("total_pnl"))
+
+
+def price_moves(ohlc: DataFrame, first_day: Column) -> DataFrame:
+    """One row per instrument: its latest closing price, its daily returns, and their days counted from first_day."""
+    prices = ohlc.groupBy("instrument_id").agg(F.max_by("close_price", "trade_date").alias("price"))
+    moves = (instrument_daily_returns(ohlc).where("daily_return IS NOT NULL").groupBy("instrument_id")
+             .agg(F.collect_list(F.struct(F.datediff("trade_date", first_day).alias("day"), "daily_return")).alias("moves")))
+    return prices.join(moves, "instrument_id", "left").select(
+        "instrument_id", "price", F.col("moves.day").alias("days"), F.col("moves.daily_return").alias("returns"))
+
+
+def user_value_at_risk(filled: DataFrame, ohlc: DataFrame) -> DataFrame:
+    """Per user with open positions: their exposure, and what a day like one of the past would cost.
+
+    Every valuation day but the first is a scenario: its returns apply to today's holdings, and instruments without a
+    return that day keep their price. value_at_risk is the smallest loss that at most 5 percent of the scenarios exceed;
+    losses are never below 0. A user's holdings are summed in one task, which holds at most a row for each instrument
+    with its list of returns; no row is made for a holding and day.
+    """
+    dates = [row[0] for row in ohlc.select("trade_date").distinct().orderBy("trade_date").collect()]
+    scenarios = np.array([(date - dates[0]).days for date in dates[1:]], dtype=np.int64)
+
+    def at_risk(holdings: pd.DataFrame) -> pd.DataFrame:
+        gains = np.zeros(scenarios[-1] + 1 if len(scenarios) else 1)
+        for value, days, returns in holdings.sort_values("instrument_id")[["value", "days", "returns"]].itertuples(index=False):
+            if days is not None:
+                gains[days] += value * returns
+        losses = np.sort(np.maximum(-gains[scenarios], 0))[::-1] if len(scenarios) else np.zeros(1)
+        return pd.DataFrame({
+            "user_id": holdings["user_id"].iloc[:1], "positions": len(holdings), "exposure": holdings["exposure"].iloc[:1],
+            "value_at_risk": losses[len(scenarios) // EXCEEDED_ONCE_IN] + 0.0, "worst_loss": losses[0] + 0.0})
+
+    high, low = exact_product("held", "price")
+    value = (F.coalesce(high, F.lit(0)).cast(NOTIONAL) + F.coalesce(low, F.lit(0)).cast(NOTIONAL)).cast(NOTIONAL_SUM)
+    held = holding_changes(filled).where("until IS NULL AND held != 0").select("user_id", "instrument_id", "held")
+    valued = held.join(price_moves(ohlc, F.lit(dates[0] if dates else None).cast("date")), "instrument_id", "left").withColumn("value", value)
+    exposed = valued.select("user_id", "instrument_id", F.col("value").cast("double").alias("value"), "days", "returns",
+                            F.sum(F.abs("value")).over(Window.partitionBy("user_id")).cast(NOTIONAL_SUM).alias("exposure"))
+    return exposed.groupBy("user_id").applyInPandas(
+        at_risk, f"user_id string, positions bigint, exposure {NOTIONAL_SUM}, value_at_risk double, worst_loss double")

@@ -266,6 +266,12 @@ def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.portfolio_value_daily(filled, activity.ohlc_daily(filled))
 
 
+def user_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user's holdings could lose in a day, judged by all past days."""
+    filled = _layers(spark, data_dir).filled_trades()
+    return portfolio.user_value_at_risk(filled, activity.ohlc_daily(filled))
+
+
 def risk_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each user entered and left each risk tier."""
     lay = _layers(spark, data_dir)

@@ -8,7 +8,9 @@ from decimal import Decimal, localcontext
 
 import pytest
 
+from ledgerline.operators import activity, portfolio, staging
 from ledgerline.plans import jobs
+from tests.rows import raw, trade
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +49,34 @@ def test_portfolio_equals_day_by_day_sums(spark, odd_dir, filled):
     assert {(row[0], row[1]): tuple(row)[2:] for row in found} == expected and len(found) == len(expected) > 1000
 
 
+def test_value_at_risk_equals_a_replay_of_all_days(spark, odd_dir, filled):
+    closes = {(row["instrument_id"], row["trade_date"]): row["close_price"] for row in jobs.ohlc_daily(spark, odd_dir).collect()}
+    returns = {(row["instrument_id"], row["trade_date"]): row["daily_return"] for row in jobs.instrument_daily_returns(spark, odd_dir).collect()}
+    days, held = sorted({day for _, day in closes}), defaultdict(lambda: defaultdict(Decimal))
+    latest = {name: price for (name, _), price in sorted(closes.items())}
+    for row in filled:
+        if row["trade_type"] in ("buy", "sell") and None not in (row["user_id"], row["instrument_id"], row["traded_at"], row["quantity"], row["price"]):
+            held[row["user_id"]][row["instrument_id"]] += row["quantity"] if row["trade_type"] == "buy" else -row["quantity"]
+    found = {row["user_id"]: row for row in jobs.user_value_at_risk(spark, odd_dir).collect()}
+    assert set(found) == {user for user, quantities in held.items() if any(quantities.values())} and len(found) > 10
+    for user, row in found.items():
+        with localcontext() as context:
+            context.prec = 60
+            values = {name: quantity * latest[name] for name, quantity in held[user].items() if quantity}
+            assert (row["positions"], row["exposure"]) == (len(values), sum(map(abs, values.values())))
+        losses = [-sum(float(value) * (returns.get((name, day)) or 0) for name, value in values.items()) for day in days[1:]]
+        allowed = [loss for loss in losses if 20 * sum(other > loss for other in losses) <= len(losses)]
+        assert (row["value_at_risk"], row["worst_loss"]) == pytest.approx((max(min(allowed), 0), max(*losses, 0)), rel=1e-9, abs=1e-6)
+
+
+def test_value_at_risk_without_scenarios_is_zero(spark):
+    rows = [trade("T1", "U1", qty="2"), trade("T2", "U2"), trade("T3", "U2", side="sell")]
+    trades = staging.stg_trades(raw(spark, "raw_trades", rows))
+    found = portfolio.user_value_at_risk(trades, activity.ohlc_daily(trades)).collect()
+    assert [tuple(row) for row in found] == [("U1", 1, Decimal(200), 0.0, 0.0)]
+    assert portfolio.user_value_at_risk(trades.limit(0), activity.ohlc_daily(trades.limit(0))).count() == 0
+
+
 def test_tiers_equal_a_replay_of_events(spark, odd_dir, layers):
     users = {row["user_id"] for row in layers.stg_users().collect()}
     events = defaultdict(list)
