@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.decimals import NOTIONAL, NOTIONAL_SUM, QUANTITY_SUM, exact_product
+from ledgerline.functions import wide
+from ledgerline.functions.decimals import NOTIONAL, NOTIONAL_SUM, PRICE, QUANTITY_SUM, exact_product
 from ledgerline.operators.activity import instrument_daily_returns
 
 #: One scenario in so many may lose more than the value at risk: 5 percent.
 EXCEEDED_ONCE_IN = 20
+#: Numbers of rows and days that are added up at once.
+MOST_ROWS, MOST_CELLS = 4096, 500_000
 
 
 def holding_changes(filled: DataFrame) -> DataFrame:
     """What each user holds of an instrument from each day with trades on, until the day before ``until``.
 
-    ``held`` is the quantity bought minus sold so far, ``cash`` the notional sold minus bought. Trades are summed per
+    ``held`` is the quantity bought minus sold so far, ``cash`` the notional sold minus bought on that day. Trades are summed per
     day before the running sums, so a user and instrument have at most a row for each day.
     """
     sign = F.when(F.col("trade_type") == "buy", 1).otherwise(-1)
@@ -32,35 +39,104 @@ def holding_changes(filled: DataFrame) -> DataFrame:
     # All later steps are per user, so the rows are dealt by user once.
     return daily.repartition("user_id").select(
         "user_id", "instrument_id", "day", F.lead("day").over(by_day).alias("until"),
-        F.sum("quantity").over(by_day).cast(QUANTITY_SUM).alias("held"), F.sum("notional").over(by_day).cast(NOTIONAL_SUM).alias("cash"))
+        F.sum("quantity").over(by_day).cast(QUANTITY_SUM).alias("held"), F.col("notional").alias("cash"))
+
+
+def valuation_days(ohlc: DataFrame) -> list[dt.date]:
+    """The days with a closing price of any instrument; the driver holds a date for each."""
+    return [row[0] for row in ohlc.select("trade_date").distinct().orderBy("trade_date").collect()]
+
+
+def place_of(day: str, dates: list[dt.date]) -> Column:
+    """Place of a day in the list of valuation days, from 0."""
+    return (F.array_position(F.array(*map(F.lit, dates)).cast("array<date>"), F.col(day)) - 1).cast("int")
+
 
+def day_lists(rows: DataFrame, dates: list[dt.date], value: Column, after: Column) -> DataFrame:
+    """One row per instrument with a number for each valuation day.
 
-def price_lists(ohlc: DataFrame, days: Column) -> DataFrame:
-    """One row per instrument: its latest closing price at each of the given days, NULL before the first."""
-    closes = ohlc.groupBy("instrument_id").agg(F.sort_array(F.collect_list(F.struct("trade_date", "close_price"))).alias("closes"))
-    latest = F.transform(days, lambda day: F.try_element_at(F.filter("closes", lambda close: close["trade_date"] <= day), F.lit(-1))["close_price"])
-    return closes.select("instrument_id", latest.alias("prices"))
+    That is ``value`` on days with a row (instrument_id, trade_date), ``after`` on the days until the next one, and 0
+    before the first.
+    """
+    by_day = Window.partitionBy("instrument_id").orderBy("place")
+    spans = rows.select("instrument_id", place_of("trade_date", dates).alias("place"), value.alias("value"), after.alias("after")).select(
+        "instrument_id", "place", "value", "after", (F.lead("place", 1, len(dates)).over(by_day) - F.col("place") - 1).alias("more"))
+    lists = spans.groupBy("instrument_id").agg(F.sort_array(F.collect_list(F.struct("place", "value", "after", "more"))).alias("spans"))
+    zero = F.lit(0).cast(rows.select(value).schema[0].dataType)
+    filled = F.flatten(F.transform("spans", lambda span: F.concat(F.array(span["value"]), F.array_repeat(span["after"], span["more"]))))
+    return lists.select("instrument_id", F.concat(F.array_repeat(zero, F.col("spans")[0]["place"]), filled).alias("by_day"))
+
+
+def summed_by_user(batches: Iterator[pa.RecordBatch], days: int, sums: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+                   ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The first row and the sums of every user, for rows that are in order of users.
+
+    ``sums`` adds up some rows, given the place of each one's user among theirs. Only the sums of a user whose rows go
+    on are kept, never the rows, so it does not matter how many a user has.
+    """
+    row = so_far = None
+    for batch in batches:
+        most = max(1, min(MOST_ROWS, MOST_CELLS // max(days, 1)))
+        for part in (batch.slice(at, most) for at in range(0, batch.num_rows, most)):
+            users = part["user_id"].to_numpy(zero_copy_only=False)
+            new = np.append(True, users[1:] != users[:-1])
+            rows, found = part.take(pa.array(np.flatnonzero(new))), sums(part, np.cumsum(new) - 1)
+            if row is not None:
+                if row["user_id"][0] == rows["user_id"][0]:
+                    found[0] += so_far[0]
+                else:
+                    yield row, so_far
+            if len(found) > 1:
+                yield rows.slice(0, len(found) - 1), found[:-1]
+            row, so_far = rows.slice(len(found) - 1), found[-1:].copy()
+    if row is not None:
+        yield row, so_far
 
 
 def portfolio_value_daily(filled: DataFrame, ohlc: DataFrame) -> DataFrame:
     """Per user and valuation day since the user's first trade: open positions, their value, and the profit so far.
 
-    Valuation days are those with a closing price of any instrument; the driver holds their list, which has at most a
-    date for each day of trading. A holding counts from the day of its trade until it changes and is spread over these
-    days only within the task that sums them, so what is shuffled grows with trades, not with days.
+    ``ohlc`` holds the daily prices of the same trades. A holding counts from the day of its trade until it changes.
+    Every task gets the closing prices, 8 bytes for each instrument and day, and adds up whole users, so what is
+    shuffled grows with trades, not with users and days.
     """
-    dates = [row[0] for row in ohlc.select("trade_date").distinct().orderBy("trade_date").collect()]
-    days = F.array(*[F.lit(date) for date in dates]).cast("array<date>")
-    changes = holding_changes(filled).join(price_lists(ohlc, days), "instrument_id", "left")
-    valued = changes.select("user_id", "day", "until", "held", "cash", "prices", F.posexplode(days).alias("place", "valuation_date")).where(
-        (F.col("valuation_date") >= F.col("day")) & (F.col("until").isNull() | (F.col("valuation_date") < F.col("until"))))
-    high, low = exact_product("held", F.get("prices", F.col("place")))
-    sums = valued.groupBy("user_id", "valuation_date").agg(
-        F.count_if(F.col("held") != 0).alias("open_positions"), F.sum("cash").cast(NOTIONAL).alias("cash"),
-        F.coalesce(F.sum(high), F.lit(0)).cast(NOTIONAL).alias("high"), F.coalesce(F.sum(low), F.lit(0)).cast(NOTIONAL).alias("low"))
-    value = (F.col("high") + F.col("low")).cast(NOTIONAL_SUM)
-    return sums.select("user_id", "valuation_date", "open_positions", value.alias("market_value"),
-                       (value.cast(NOTIONAL) + F.col("cash")).cast(NOTIONAL_SUM).alias("total_pnl"))
+    dates = valuation_days(ohlc)
+    days = len(dates)
+
+    def sums(part: pa.RecordBatch, owner: np.ndarray) -> np.ndarray:
+        """For each user: digits of the value by day, digits of the cash by day, changes of open positions, changes."""
+        found = np.zeros((owner[-1] + 1, 2 * wide.DIGITS + 2, days), dtype=np.int64)
+        start, until = part["start"].to_numpy(), part["until"].to_numpy()
+        held, row = wide.digits(part["held"]), np.repeat(np.arange(len(start)), until - start)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(until - start) - until, until - start)
+        for digit, products in wide.products(held, row, part["prices"].flatten().to_numpy()):
+            np.add.at(found.reshape(-1), (owner[row] * found.shape[1] + digit) * days + place, products)
+        for digit, cash in enumerate(wide.digits(part["cash"]), wide.DIGITS):
+            np.add.at(found, (owner, digit, start), cash)
+        is_open, ends = np.any(held, axis=0).astype(np.int64), until < days
+        np.add.at(found, (owner, -2, start), is_open)
+        np.add.at(found, (owner[ends], -2, until[ends]), -is_open[ends])
+        np.add.at(found, (owner, -1, start), 1)
+        for at in (0, wide.DIGITS):
+            wide.carry(found[:, at:at + wide.DIGITS])
+        return found
+
+    def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for users, found in summed_by_user(batches, days, sums):
+            user, place = np.nonzero(np.cumsum(found[:, -1], axis=1))
+            value, cash = found[:, :wide.DIGITS], np.cumsum(found[:, wide.DIGITS:-2], axis=2)
+            yield pa.RecordBatch.from_arrays(
+                [users["user_id"].take(pa.array(user)), pa.array(dates, pa.date32()).take(pa.array(place)),
+                 pa.array(np.cumsum(found[:, -2], axis=1)[user, place]),
+                 *(wide.decimals(amount.transpose(1, 0, 2)[:, user, place], 38, 16) for amount in (value, value + cash))],
+                names=["user_id", "valuation_date", "open_positions", "market_value", "total_pnl"])
+
+    prices = day_lists(ohlc, dates, *[(F.col("close_price").cast(PRICE) * 100_000_000).cast("bigint")] * 2)
+    until = F.coalesce(place_of("until", dates), F.lit(days))
+    changes = holding_changes(filled).join(F.broadcast(prices), "instrument_id").sortWithinPartitions("user_id", "instrument_id", "day")
+    placed = changes.select("user_id", place_of("day", dates).alias("start"), until.alias("until"), "held", "cash", "by_day").select(
+        "user_id", "start", "until", "held", "cash", F.slice("by_day", F.col("start") + 1, F.col("until") - F.col("start")).alias("prices"))
+    return placed.mapInArrow(valued, f"user_id string, valuation_date date, open_positions bigint, market_value {NOTIONAL_SUM}, total_pnl {NOTIONAL_SUM}")
 
 
 def price_moves(ohlc: DataFrame, first_day: Column) -> DataFrame:

@@ -49,6 +49,49 @@ def test_portfolio_equals_day_by_day_sums(spark, odd_dir, filled):
     assert {(row[0], row[1]): tuple(row)[2:] for row in found} == expected and len(found) == len(expected) > 1000
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Python gets two rows at a time, so the rows of a user come in several batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    yield
+    spark.conf.set(setting, before)
+
+
+def holdings_of_several_users(spark):
+    rows = [trade(f"T{user}{name}", f"U{user}", f"I{name}", side="sell" if (user + name) % 3 == 0 else "buy", qty=f"{10 ** (2 * name)}.1234567{user}", price=f"98765432{name}.87654321")
+            for user in range(3) for name in range(5)]
+    rows += [trade(f"T9{name}", "U9", f"I{name}", price=f"{name + 1}.00000001", at="2026-01-07 10:00:00") for name in range(5)]
+    return staging.stg_trades(raw(spark, "raw_trades", rows)), rows
+
+
+def test_portfolio_sums_large_holdings_exactly_over_batches(spark, small_batches):
+    trades, rows = holdings_of_several_users(spark)
+    found = {(row["user_id"], row["valuation_date"].day): tuple(row)[2:] for row in portfolio.portfolio_value_daily(trades, activity.ohlc_daily(trades)).collect()}
+    latest = {row[2]: row[5] for row in rows}
+    with localcontext() as context:
+        context.prec = 60
+        for user in ("U0", "U1", "U2"):
+            held = [(row[2], row[4] if row[3] == "buy" else -row[4], row[5]) for row in rows if row[1] == user]
+            first, last = sum(quantity * price for _, quantity, price in held), sum(quantity * latest[name] for name, quantity, _ in held)
+            assert (found.pop((user, 5)), found.pop((user, 7))) == ((5, first, 0), (5, last, last - first))
+    assert set(found) == {("U9", 7)}
+
+
+def test_values_of_days_are_not_shuffled(spark, capsys):
+    trades, _ = holdings_of_several_users(spark)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        portfolio.portfolio_value_daily(trades, activity.ohlc_daily(trades)).explain()
+    finally:
+        spark.conf.set(setting, before)
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("valuation_date" in line for line in exchanges)
+
+
 def test_value_at_risk_equals_a_replay_of_all_days(spark, odd_dir, filled):
     closes = {(row["instrument_id"], row["trade_date"]): row["close_price"] for row in jobs.ohlc_daily(spark, odd_dir).collect()}
     returns = {(row["instrument_id"], row["trade_date"]): row["daily_return"] for row in jobs.instrument_daily_returns(spark, odd_dir).collect()}
