@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,41 +138,39 @@ def portfolio_value_daily(filled: DataFrame, ohlc: DataFrame) -> DataFrame:
     return placed.mapInArrow(valued, f"user_id string, valuation_date date, open_positions bigint, market_value {NOTIONAL_SUM}, total_pnl {NOTIONAL_SUM}")
 
 
-def price_moves(ohlc: DataFrame, first_day: Column) -> DataFrame:
-    """One row per instrument: its latest closing price, its daily returns, and their days counted from first_day."""
-    prices = ohlc.groupBy("instrument_id").agg(F.max_by("close_price", "trade_date").alias("price"))
-    moves = (instrument_daily_returns(ohlc).where("daily_return IS NOT NULL").groupBy("instrument_id")
-             .agg(F.collect_list(F.struct(F.datediff("trade_date", first_day).alias("day"), "daily_return")).alias("moves")))
-    return prices.join(moves, "instrument_id", "left").select(
-        "instrument_id", "price", F.col("moves.day").alias("days"), F.col("moves.daily_return").alias("returns"))
-
-
 def user_value_at_risk(filled: DataFrame, ohlc: DataFrame) -> DataFrame:
     """Per user with open positions: their exposure, and what a day like one of the past would cost.
 
     Every valuation day but the first is a scenario: its returns apply to today's holdings, and instruments without a
     return that day keep their price. value_at_risk is the smallest loss that at most 5 percent of the scenarios exceed;
-    losses are never below 0. A user's holdings are summed in one task, which holds at most a row for each instrument
-    with its list of returns; no row is made for a holding and day.
+    losses are never below 0. Every task gets the returns, 8 bytes for each instrument and day, and adds up many users
+    at once.
     """
-    dates = [row[0] for row in ohlc.select("trade_date").distinct().orderBy("trade_date").collect()]
-    scenarios = np.array([(date - dates[0]).days for date in dates[1:]], dtype=np.int64)
-
-    def at_risk(holdings: pd.DataFrame) -> pd.DataFrame:
-        gains = np.zeros(scenarios[-1] + 1 if len(scenarios) else 1)
-        for value, days, returns in holdings.sort_values("instrument_id")[["value", "days", "returns"]].itertuples(index=False):
-            if days is not None:
-                gains[days] += value * returns
-        losses = np.sort(np.maximum(-gains[scenarios], 0))[::-1] if len(scenarios) else np.zeros(1)
-        return pd.DataFrame({
-            "user_id": holdings["user_id"].iloc[:1], "positions": len(holdings), "exposure": holdings["exposure"].iloc[:1],
-            "value_at_risk": losses[len(scenarios) // EXCEEDED_ONCE_IN] + 0.0, "worst_loss": losses[0] + 0.0})
+    dates = valuation_days(ohlc)
+    days = len(dates)
+
+    def gains(part: pa.RecordBatch, owner: np.ndarray) -> np.ndarray:
+        moves = part["by_day"].flatten().to_numpy().reshape(-1, days) * part["value"].to_numpy()[:, None]
+        return np.add.reduceat(moves, np.flatnonzero(np.diff(owner, prepend=-1)), axis=0)
+
+    def at_risk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for users, found in summed_by_user(batches, days, gains):
+            losses = np.sort(np.maximum(-found[:, 1:], 0), axis=1)[:, ::-1] if days > 1 else np.zeros((len(found), 1))
+            yield pa.RecordBatch.from_arrays(
+                [users["user_id"], users["positions"], users["exposure"],
+                 pa.array(losses[:, (days - 1) // EXCEEDED_ONCE_IN] + 0.0), pa.array(losses[:, 0] + 0.0)],
+                names=["user_id", "positions", "exposure", "value_at_risk", "worst_loss"])
 
     high, low = exact_product("held", "price")
     value = (F.coalesce(high, F.lit(0)).cast(NOTIONAL) + F.coalesce(low, F.lit(0)).cast(NOTIONAL)).cast(NOTIONAL_SUM)
+    prices = ohlc.groupBy("instrument_id").agg(F.max_by("close_price", "trade_date").alias("price"))
+    returns = day_lists(instrument_daily_returns(ohlc), dates, F.coalesce("daily_return", F.lit(0.0)), F.lit(0.0))
+    no_returns = F.array_repeat(F.lit(0.0), days)
     held = holding_changes(filled).where("until IS NULL AND held != 0").select("user_id", "instrument_id", "held")
-    valued = held.join(price_moves(ohlc, F.lit(dates[0] if dates else None).cast("date")), "instrument_id", "left").withColumn("value", value)
-    exposed = valued.select("user_id", "instrument_id", F.col("value").cast("double").alias("value"), "days", "returns",
-                            F.sum(F.abs("value")).over(Window.partitionBy("user_id")).cast(NOTIONAL_SUM).alias("exposure"))
-    return exposed.groupBy("user_id").applyInPandas(
-        at_risk, f"user_id string, positions bigint, exposure {NOTIONAL_SUM}, value_at_risk double, worst_loss double")
+    of_user = Window.partitionBy("user_id")
+    valued = held.join(F.broadcast(prices), "instrument_id", "left").withColumn("value", value).select(
+        "user_id", "instrument_id", F.col("value").cast("double").alias("value"), F.count("*").over(of_user).alias("positions"),
+        F.sum(F.abs("value")).over(of_user).cast(NOTIONAL_SUM).alias("exposure"))
+    scenarios = valued.join(F.broadcast(returns), "instrument_id", "left").sortWithinPartitions("user_id", "instrument_id").select(
+        "user_id", "positions", "exposure", "value", F.coalesce("by_day", no_returns).alias("by_day"))
+    return scenarios.mapInArrow(at_risk, f"user_id string, positions bigint, exposure {NOTIONAL_SUM}, value_at_risk double, worst_loss double")

@@ -112,6 +112,17 @@ def test_value_at_risk_equals_a_replay_of_all_days(spark, odd_dir, filled):
         assert (row["value_at_risk"], row["worst_loss"]) == pytest.approx((max(min(allowed), 0), max(*losses, 0)), rel=1e-9, abs=1e-6)
 
 
+def test_value_at_risk_adds_up_many_users_at_once(spark, capsys, small_batches):
+    trades, rows = holdings_of_several_users(spark)
+    at_risk = portfolio.user_value_at_risk(trades, activity.ohlc_daily(trades))
+    at_risk.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+    first, latest = ({row[2]: float(row[5]) for row in order} for order in (reversed(rows), rows))
+    expected = {user: -sum(float(row[4]) * (1 if row[3] == "buy" else -1) * latest[row[2]] * (latest[row[2]] / first[row[2]] - 1) for row in rows if row[1] == user)
+                for user in ("U0", "U1", "U2", "U9")}
+    assert {row["user_id"]: row["worst_loss"] for row in at_risk.collect()} == pytest.approx({user: max(loss, 0) for user, loss in expected.items()})
+
+
 def test_value_at_risk_without_scenarios_is_zero(spark):
     rows = [trade("T1", "U1", qty="2"), trade("T2", "U2"), trade("T3", "U2", side="sell")]
     trades = staging.stg_trades(raw(spark, "raw_trades", rows))
