@@ -22,7 +22,8 @@ from ledgerline.operators.models import RISK_USER_KEYS, VOLUME_KEYS
 from ledgerline.session import unique_dir
 from ledgerline.sources.tables import RAW_SCHEMAS, read_table
 from ledgerline.streaming.runner import (
-    UpsertTable, append_to_files, read_appended, run_until_drained, table_stream, upsert_stream,
+    UpsertTable, append_to_files, read_appended, run_until_drained, state_on_disk, table_stream,
+    upsert_stream,
 )
 
 
@@ -260,7 +261,9 @@ def stream_settlement_matching(spark: SparkSession, data_dir: str, work_dir: str
     ckpt, out = _work(spark, "settlement_matching", work_dir)
     pairs = settlement_pairs(_trades(spark, data_dir, max_files_per_trigger),
                              table_stream(spark, data_dir, "raw_transactions", max_files_per_trigger))
-    run_until_drained(append_to_files(pairs, out, ckpt))
+    with state_on_disk(spark):
+        query = append_to_files(pairs, out, ckpt)
+    run_until_drained(query)
     return closest_pairs(read_appended(spark, out, PAIR_SCHEMA))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import jobs
 from ledgerline.streaming import landing_stream, trade_streams
 from tests.compare import diff, rows_of_spark
+from tests.rows import raw, trade, ts, txn
 
 
 _SPLITS: dict[tuple[str, str], list] = {}
@@ -119,3 +120,27 @@ def test_landing_stream_loads_each_file_once(spark, odd_dir, arriving, tmp_path)
                               if table == "raw_trades" else
                               jobs.load_raw_users(spark, odd_dir).drop("file_name", "line_no"))
         assert loaded == batch
+
+
+def test_settlement_stream_restart_keeps_pairs_and_holds_its_state_on_disk(spark, tmp_path):
+    data, work = str(tmp_path / "in"), str(tmp_path / "work")
+
+    def arrive(trades, transactions):
+        for table, rows in (("raw_trades", trades), ("raw_transactions", transactions)):
+            raw(spark, table, rows).coalesce(1).write.mode("append").parquet(f"{data}/{table}")
+
+    def settled(xid, tid, at):
+        return txn(xid, "U1", tid, kind="trade_settlement", at=at)
+
+    arrive([trade("T1", "U1"), trade("T2", "U1", status="cancelled")],
+           [settled("X3", "T3", "2026-01-06 12:00:00"), settled("X2", "T2", "2026-01-05 11:00:00")])
+    assert trade_streams.stream_settlement_matching(spark, data, work_dir=work).count() == 0
+    arrive([trade("T3", "U1", at="2026-01-06 11:59:00"), trade("T1", "U1", at="2026-01-05 10:30:00")],
+           [settled("X1", "T1", "2026-01-05 11:00:00"), settled("X4", "T1", "2026-01-08 10:30:01")])
+    want = [("T1", "X1", ts("2026-01-05 10:30:00"), ts("2026-01-05 11:00:00"), 1800),
+            ("T3", "X3", ts("2026-01-06 11:59:00"), ts("2026-01-06 12:00:00"), 60)]
+    for _ in range(2):
+        got = trade_streams.stream_settlement_matching(spark, data, work_dir=work)
+        assert sorted(map(tuple, got.collect())) == want
+    assert "RocksDBStateStoreProvider" in (tmp_path / "work/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
