@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from ledgerline.llm.storage import connected, kept
+from ledgerline.llm.storage import connected, kept, tidied
 from ledgerline.llm.text import byte_words, mixed, shingle_set
 
 BANDS = 24
@@ -165,7 +165,7 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 85) -> DataFra
     least = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    signed = kept(texts.mapInPandas(_signed, f"doc_id {id_type}, words_key binary, n_shingles long, registers binary")
+    signed = kept(texts.mapInPandas(tidied(_signed), f"doc_id {id_type}, words_key binary, n_shingles long, registers binary")
                   .groupBy("doc_id").agg(F.min(F.struct("words_key", "n_shingles", "registers")).alias("one"))
                   .select("doc_id", "one.*"), "signatures")
     nodes = (signed.where("words_key IS NOT NULL").groupBy("words_key")
@@ -180,7 +180,7 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 85) -> DataFra
     named = nodes.join(shared.select("node").distinct(), "node")
     named = kept(named, "candidates")
     sets = kept(texts.join(named.select("node", "words_key"), F.col("doc_id") == F.col("node"))
-                .select("node", "words_key", "text").mapInPandas(_sets, f"node {id_type}, shingles binary")
+                .select("node", "words_key", "text").mapInPandas(tidied(_sets), f"node {id_type}, shingles binary")
                 .dropDuplicates(["node"]), "sets")
     groups = named.select("node", F.col("node").alias("label"))
     by_side = [named.select(F.col("node").alias(side), F.col("registers").alias(f"{side}_registers"), F.col("n_shingles").alias(f"{side}_size")) for side in "ab"]

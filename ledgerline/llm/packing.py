@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from ledgerline.llm.storage import tidied
+
 SHARD_TOKENS = 1_000_000
 QUERY_TERMS = 12
 SATURATION, LENGTH_SHARE = 1.2, 0.75
@@ -188,4 +190,4 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, *, wi
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInPandas(
-        packed, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+        packed if keep_words else tidied(packed), f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

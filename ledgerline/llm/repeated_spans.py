@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from ledgerline.llm.storage import kept
+from ledgerline.llm.storage import give_back_memory, kept, tidied
 from ledgerline.llm.text import MIX, mixed, run_hashes
 
 WORD = re.compile(r"\S+")
@@ -138,7 +138,9 @@ def _without(least_sentences: int, least_words: int):
                 pieces.append(text[at:max(at, start)])
                 at = max(at, end)
             return "".join(pieces) + text[at:]
-        return pd.Series([cut(*pair) for pair in zip(texts, edges)], dtype=object)
+        found = pd.Series([cut(*pair) for pair in zip(texts, edges)], dtype=object)
+        give_back_memory()
+        return found
     return without
 
 
@@ -149,8 +151,8 @@ def repeated_edges(documents: DataFrame, length: int, unit: int) -> DataFrame:
     """
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
+            for at in range(0, len(batch), 200):
+                part = batch.iloc[at:at + 200]
                 found = text_runs(part["text"].tolist(), length, unit)
                 yield pd.DataFrame({"doc_id": part["doc_id"], "runs": [one[0] for one in found], "places": [one[1] for one in found]})
 
@@ -162,7 +164,7 @@ def repeated_edges(documents: DataFrame, length: int, unit: int) -> DataFrame:
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    found = kept(texts.mapInPandas(runs, f"doc_id {id_type}, runs array<long>, places array<int>"), "runs")
+    found = kept(texts.mapInPandas(tidied(runs), f"doc_id {id_type}, runs array<long>, places array<int>"), "runs")
     single = found.select("doc_id", F.explode(F.arrays_zip("runs", "places")).alias("run")).select(
         F.col("run.runs").alias("run"), "doc_id", F.col("run.places").alias("place"))
     repeated = kept(single.groupBy("run").agg(F.min("doc_id").alias("low"), F.min_by("place", F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
@@ -175,7 +177,7 @@ def repeated_edges(documents: DataFrame, length: int, unit: int) -> DataFrame:
                  .where("opens OR closes"), "edges")
     asked = edges.groupBy("low").agg(F.collect_set("first").alias("firsts"))
     around = kept(asked.join(texts.withColumnRenamed("doc_id", "low"), "low").select("low", "text", "firsts")
-                  .mapInPandas(surroundings, f"low {id_type}, first int, before string, after string").dropDuplicates(["low", "first"]), "around")
+                  .mapInPandas(tidied(surroundings), f"low {id_type}, first int, before string, after string").dropDuplicates(["low", "first"]), "around")
     edge = F.struct("place", "opens", "closes", F.when(F.col("opens"), F.col("before")).alias("before"), F.when(F.col("closes"), F.col("after")).alias("after"))
     return edges.join(around, ["low", "first"]).groupBy("doc_id").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
 

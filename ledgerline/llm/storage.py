@@ -1,7 +1,12 @@
-"""Written intermediate tables and connected groups, for steps that run over several jobs."""
+"""Written intermediate tables, connected groups and tidy workers, for steps that run over several jobs."""
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.session import unique_dir
@@ -14,6 +19,22 @@ def kept(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def give_back_memory() -> None:
+    """Return what this process has freed to the system; Python workers wait for their next task with all they hold."""
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def tidied(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The same work on a partition's batches, whose Python worker gives back its memory at the end."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from work(batches)
+        give_back_memory()
+    return run
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, label) for every node of links (a, b); label is the smallest node of its connected group.
 

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ledgerline.llm.storage import give_back_memory, tidied
 from ledgerline.llm.text import bounded_sample
 
 LETTERS = 32
@@ -184,13 +185,15 @@ class ToxicityModel:
 
         @pandas_udf("double")
         def chance(texts: pd.Series) -> pd.Series:
-            return pd.Series(1 / (1 + np.exp(-np.clip(text_evidence(texts, machine) @ weights, -30, 30))))
+            chances = pd.Series(1 / (1 + np.exp(-np.clip(text_evidence(texts, machine) @ weights, -30, 30))))
+            give_back_memory()
+            return chances
 
         return chance(text)
 
 
 def _sentence_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in (whole.iloc[at:at + 500] for whole in batches for at in range(0, len(whole), 500)):
         found = [(word, toxic) for text, toxic in zip(batch["text"], batch["toxic"])
                  for sentence in SENTENCE_END.split(text or "") for word in set(words_of(sentence))]
         frame = pd.DataFrame(found, columns=["word", "toxic"])
@@ -212,7 +215,7 @@ def fit(documents: DataFrame, labels: DataFrame, *, most_documents: int = 20_000
     chosen = bounded_sample(labelled, "doc_id", most_documents)
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)) == 0).alias("apart")))
-    counts = (rows.where("NOT apart").mapInPandas(_sentence_words, "word string, toxic long, clean long").groupBy("word")
+    counts = (rows.where("NOT apart").mapInPandas(tidied(_sentence_words), "word string, toxic long, clean long").groupBy("word")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .orderBy((F.col("toxic") + F.col("clean")).desc(), "word").limit(most_words).toPandas())
     if not counts["toxic"].sum() or not counts["clean"].sum():

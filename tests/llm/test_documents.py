@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import (
-    interpolated_lm, language_id, near_duplicates, packing, personal_data, pieces, repeated_spans, toxicity,
+    interpolated_lm, language_id, near_duplicates, packing, personal_data, pieces, repeated_spans, storage, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, words_key string, spans string"
@@ -313,3 +314,19 @@ def test_empty_table(spark, tokenizer_dir):
         interpolated_lm.score_texts(empty, F.lit(True)), pieces.encode_documents(empty, f"{tokenizer_dir}/piece_bpe_32k.model"),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_workers_give_back_freed_memory():
+    def held() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * 4096
+
+    def work(batches):
+        for batch in batches:
+            blocks = [np.ones(8000) for _ in range(3000)]
+            pins.append(blocks[-1])
+            yield batch
+
+    pins, before = [], held()
+    rest = storage.tidied(work)(iter([pd.DataFrame({"doc_id": [1]})]))
+    assert next(rest)["doc_id"].tolist() == [1] and held() - before > 150_000_000
+    assert list(rest) == [] and held() - before < 50_000_000
